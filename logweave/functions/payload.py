@@ -10,7 +10,9 @@ white space, is exactly one JSON object. A valid payload flattens to *leaves*:
 * when two leaves share a path, the later one in the text wins.
 
 Leaf kinds are ``bool``, ``int`` (an integer literal), ``float`` (a literal with a
-fraction or an exponent), ``string``, ``null`` and ``nested``.
+fraction or an exponent), ``string``, ``null`` and ``nested``. Every array expanded on the
+way also leaves a marker of kind ``array`` at its own path, with its length in
+``value_long``, so readers can tell an empty array from a missing key.
 
 The work runs in the JVM with Spark's variant functions. Variant parsing cannot decide a
 few inputs exactly: it rejects duplicate keys, sorts object keys (which loses the text
@@ -74,12 +76,13 @@ def _leaf(path: str, value):
     return (path, "nested", None, None, None, _compact(value))
 
 
-def _flatten(obj: dict, parent: str, out: dict) -> None:
+def _flatten(obj: dict, parent: str, out: dict, arrays: dict) -> None:
     for key, value in obj.items():
         path = f"{parent}/{key}" if parent else key
         if isinstance(value, dict):
-            _flatten(value, path, out)
+            _flatten(value, path, out, arrays)
         elif isinstance(value, list):
+            arrays[path] = len(value)
             for i, item in enumerate(value):
                 name = f"{path}[{i}]"
                 out.pop(name, None)
@@ -100,8 +103,9 @@ def decode_text(text: str | None):
     if not isinstance(obj, dict):
         return (False, None)
     flat: dict = {}
-    _flatten(obj, "", flat)
-    leaves = []
+    arrays: dict = {}
+    _flatten(obj, "", flat, arrays)
+    leaves = [(path, "array", n, None, None, None) for path, n in arrays.items()]
     for path, value in flat.items():
         if isinstance(value, float) and not math.isfinite(value):
             return (False, None)
@@ -127,9 +131,11 @@ def _expand_step(items: str) -> str:
         f"flatten(transform({items}, e -> CASE "
         f"WHEN NOT e.a AND {obj} IS NOT NULL THEN transform(map_entries({obj}), x -> "
         "named_struct('p', CASE WHEN e.p = '' THEN x.key ELSE concat(e.p, '/', x.key) END, "
-        "'v', x.value, 'a', false)) "
-        f"WHEN NOT e.a AND {arr} IS NOT NULL THEN transform({arr}, (x, i) -> "
-        "named_struct('p', concat(e.p, '[', CAST(i AS STRING), ']'), 'v', x, 'a', true)) "
+        "'v', x.value, 'a', false, 'n', -1)) "
+        f"WHEN NOT e.a AND {arr} IS NOT NULL THEN concat("
+        f"array(named_struct('p', e.p, 'v', e.v, 'a', true, 'n', size({arr}))), "
+        f"transform({arr}, (x, i) -> "
+        "named_struct('p', concat(e.p, '[', CAST(i AS STRING), ']'), 'v', x, 'a', true, 'n', -1))) "
         "ELSE array(e) END))"
     )
 
@@ -137,7 +143,7 @@ def _expand_step(items: str) -> str:
 def _jvm_items(variant: str) -> str:
     items = (
         f"transform(map_entries({_OBJ.format(v=variant)}), x -> "
-        "named_struct('p', x.key, 'v', x.value, 'a', false))"
+        "named_struct('p', x.key, 'v', x.value, 'a', false, 'n', -1))"
     )
     for _ in range(JVM_DEPTH):
         items = _expand_step(items)
@@ -147,37 +153,38 @@ def _jvm_items(variant: str) -> str:
 _TYPED_LEAF = (
     "transform(items, e -> named_struct("
     "'path', e.p, "
-    "'sch', schema_of_variant(e.v), "
-    "'container', try_cast(e.v AS MAP<STRING, VARIANT>) IS NOT NULL "
-    "  OR try_cast(e.v AS ARRAY<VARIANT>) IS NOT NULL, "
-    "'a', e.a, 'v', e.v))"
+    "'sch', CASE WHEN e.n < 0 THEN schema_of_variant(e.v) END, "
+    "'container', e.n < 0 AND (try_cast(e.v AS MAP<STRING, VARIANT>) IS NOT NULL "
+    "  OR try_cast(e.v AS ARRAY<VARIANT>) IS NOT NULL), "
+    "'a', e.a, 'n', e.n, 'v', e.v))"
 )
 
 _LEAF_OF = (
     "transform(typed, e -> named_struct("
     "'path', e.path, "
-    "'kind', CASE WHEN e.sch = 'BOOLEAN' THEN 'bool' "
+    "'kind', CASE WHEN e.n >= 0 THEN 'array' WHEN e.sch = 'BOOLEAN' THEN 'bool' "
     "  WHEN e.sch IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 'int' "
     "  WHEN e.sch = 'DOUBLE' OR e.sch LIKE 'DECIMAL(%' OR e.sch = 'FLOAT' THEN 'float' "
     "  WHEN e.sch = 'STRING' THEN 'string' "
     "  WHEN e.sch = 'VOID' THEN 'null' "
     "  ELSE 'nested' END, "
-    "'value_long', CASE WHEN e.sch IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') "
-    "  THEN variant_get(e.v, '$', 'bigint') END, "
-    "'value_double', CASE WHEN e.sch LIKE 'DECIMAL(%' THEN CAST(to_json(e.v) AS DOUBLE) "
+    "'value_long', CASE WHEN e.n >= 0 THEN CAST(e.n AS BIGINT) "
+    "  WHEN e.sch IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN variant_get(e.v, '$', 'bigint') END, "
+    "'value_double', CASE WHEN e.n >= 0 THEN NULL WHEN e.sch LIKE 'DECIMAL(%' THEN CAST(to_json(e.v) AS DOUBLE) "
     "  WHEN e.sch IN ('DOUBLE', 'FLOAT', 'TINYINT', 'SMALLINT', 'INT', 'BIGINT') "
     "  THEN variant_get(e.v, '$', 'double') END, "
-    "'value_bool', CASE WHEN e.sch = 'BOOLEAN' THEN variant_get(e.v, '$', 'boolean') END, "
-    "'value_text', CASE WHEN e.sch = 'STRING' THEN variant_get(e.v, '$', 'string') END))"
+    "'value_bool', CASE WHEN e.n < 0 AND e.sch = 'BOOLEAN' THEN variant_get(e.v, '$', 'boolean') END, "
+    "'value_text', CASE WHEN e.n < 0 AND e.sch = 'STRING' THEN variant_get(e.v, '$', 'string') END))"
 )
 
 # A message needs the exact path when variant typing or ordering could differ from the text.
 _NEEDS_EXACT = (
-    "exists(items, e -> NOT e.a AND (try_cast(e.v AS MAP<STRING, VARIANT>) IS NOT NULL "
+    "exists(items, e -> NOT e.a AND e.n < 0 AND (try_cast(e.v AS MAP<STRING, VARIANT>) IS NOT NULL "
     "  OR try_cast(e.v AS ARRAY<VARIANT>) IS NOT NULL)) "
     "OR exists(typed, e -> e.container "
     "  OR (e.sch LIKE 'DECIMAL(%,0)' AND CAST(regexp_extract(e.sch, 'DECIMAL\\\\((\\\\d+)', 1) AS INT) >= 19)) "
-    "OR size(array_distinct(transform(items, e -> e.p))) < size(items)"
+    "OR size(array_distinct(transform(filter(items, e -> e.n < 0), e -> e.p))) "
+    "  < size(filter(items, e -> e.n < 0))"
 )
 
 
@@ -246,9 +253,13 @@ def payload_validity_flag(df: DataFrame, payload_col: str = "payload") -> DataFr
 
 
 def explode_cells(decoded: DataFrame, topic_col: str = "topic") -> DataFrame:
-    """One row per leaf, named ``topic/path`` in ``column``; leaf fields become columns."""
+    """One row per value leaf, named ``topic/path`` in ``column``; leaf fields become columns.
+
+    Array markers (kind ``array``, ``value_long`` = length) stay out of the cells.
+    """
     keep = [c for c in decoded.columns if c not in ("leaves",)]
-    return decoded.select(*keep, F.explode("leaves").alias("_leaf")).select(
+    values = F.filter("leaves", lambda x: x["kind"] != "array")
+    return decoded.select(*keep, F.explode(values).alias("_leaf")).select(
         *keep,
         F.concat(F.col(topic_col), F.lit("/"), F.col("_leaf.path")).alias("column"),
         F.col("_leaf.kind").alias("kind"),
@@ -268,3 +279,24 @@ def number_at(path: str) -> Column:
     """The value at ``path`` as double when it is a JSON number (int or float), else null."""
     x = leaf(path)
     return F.when(x["kind"].isin("int", "float"), x["value_double"])
+
+
+def array_at(path: str) -> Column:
+    """Elements of the array at ``path`` as leaves in index order; null when the message
+    has no array there (an empty array gives an empty list)."""
+    marker = F.try_element_at(
+        F.filter(F.col("leaves"), lambda x: (x["path"] == F.lit(path)) & (x["kind"] == "array")), F.lit(1)
+    )
+    prefix = path + "["
+    elems = F.filter(
+        F.col("leaves"),
+        lambda x: x["path"].startswith(prefix) & (x["kind"] != "array") & ~F.substring(x["path"], len(prefix) + 1, 1000).contains("["),
+    )
+    indexed = F.transform(
+        elems,
+        lambda x: F.struct(
+            F.regexp_extract(x["path"], r"\[(\d+)\]$", 1).cast("int").alias("i"), x.alias("leaf")
+        ),
+    )
+    ordered = F.transform(F.array_sort(indexed), lambda x: x["leaf"])
+    return F.when(marker.isNotNull(), ordered)

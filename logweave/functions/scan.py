@@ -21,7 +21,7 @@ BLOCK = "_block"
 
 def with_block(df: DataFrame, key: str, span: int) -> DataFrame:
     """Add the block number of each row: ``floor(key / span)``."""
-    return df.withColumn(BLOCK, F.floor(F.col(key) / F.lit(span)).cast("long"))
+    return df.withColumn(BLOCK, F.expr(f"(`{key}` - pmod(`{key}`, {int(span)}L)) div {int(span)}L"))
 
 
 def _combine(op: str, a: Column, b: Column) -> Column:
@@ -51,13 +51,24 @@ def prefix_scan(
     staged = df.withColumn("_scan_v", value).withColumn("_scan_local", _agg(op, F.col("_scan_v")).over(inner))
     totals = staged.groupBy(*g, BLOCK).agg(_agg(op, F.col("_scan_v")).alias("_scan_tot"))
     before = Window.partitionBy(*g).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*g, BLOCK, _agg(op, F.col("_scan_tot")).over(before).alias("_scan_carry"))
-    joined = staged.join(carry, on=[*g, BLOCK], how="left")
+    carry = totals.select(
+        *[F.col(c).alias(f"_k_{c}") for c in [*g, BLOCK]],
+        _agg(op, F.col("_scan_tot")).over(before).alias("_scan_carry"),
+    )
+    joined = null_safe_join(staged, carry, [*g, BLOCK])
     return joined.withColumn(out, _combine(op, F.col("_scan_local"), F.col("_scan_carry"))).drop(
         "_scan_v", "_scan_local", "_scan_carry"
     )
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``right`` (whose key columns are named ``_k_<key>``) on keys that may be null;
+    a null key matches a null key. The ``_k_`` columns are dropped."""
+    cond = [left[k].eqNullSafe(right[f"_k_{k}"]) for k in keys]
+    joined = left.join(right, on=cond, how=how)
+    return joined.drop(*[f"_k_{k}" for k in keys])
+
+
 def consecutive_pairs(
     df: DataFrame,
     group: Sequence[str],

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweave.operators import catalog, flight, frames, points, signals
 from logweave.operators import messages as msg
 from logweave.operators import timing
 from logweave.sources.tables import Tables
@@ -82,3 +83,155 @@ def topic_dropouts(spark: SparkSession, root: str) -> DataFrame:
 
 def time_reversals(spark: SparkSession, root: str) -> DataFrame:
     return timing.time_reversals(Tables(spark, root).log_messages)
+
+
+# ------------------------------------------------------------------------ flight logs
+
+
+def monotonic_time(spark: SparkSession, root: str) -> DataFrame:
+    return flight.monotonic_time(Tables(spark, root).flight_records)
+
+
+def timestamp_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return flight.timestamp_collisions(Tables(spark, root).flight_records)
+
+
+def flight_log_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return flight.flight_log_load(t.flight_records, t.log_files)
+
+
+def flight_point_counts(spark: SparkSession, root: str) -> DataFrame:
+    return flight.flight_point_counts(Tables(spark, root).flight_records)
+
+
+def flight_field_summary(spark: SparkSession, root: str) -> DataFrame:
+    return flight.flight_field_summary(Tables(spark, root).flight_records)
+
+
+def flight_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return flight.flight_time_anomalies(Tables(spark, root).flight_records)
+
+
+def flight_mode_segments(spark: SparkSession, root: str) -> DataFrame:
+    return flight.flight_mode_segments(Tables(spark, root).flight_records)
+
+
+def parameter_history(spark: SparkSession, root: str) -> DataFrame:
+    return flight.parameter_history(Tables(spark, root).flight_records)
+
+
+def describe_measurements(spark: SparkSession, root: str) -> DataFrame:
+    return flight.describe_measurements(flight_log_load(spark, root))
+
+
+# ----------------------------------------------------------------------- point store
+
+
+def point_store_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return points.point_store_upsert(Tables(spark, root).point_writes)
+
+
+def latest_field_values(spark: SparkSession, root: str) -> DataFrame:
+    return points.latest_field_values(Tables(spark, root).point_writes)
+
+
+def measurement_time_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return points.measurement_time_bounds(Tables(spark, root).point_writes)
+
+
+def verify_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return points.verify_row_counts(Tables(spark, root).point_writes)
+
+
+def field_kind_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return points.field_kind_conflicts(Tables(spark, root).point_writes)
+
+
+def approx_point_keys(spark: SparkSession, root: str) -> DataFrame:
+    return points.approx_point_keys(Tables(spark, root).point_writes)
+
+
+def line_protocol_export(spark: SparkSession, root: str) -> DataFrame:
+    return points.line_protocol_export(Tables(spark, root).point_writes)
+
+
+# ------------------------------------------------------------------------ wide frames
+
+
+def wide_table_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return frames.wide_table_load(t.sensor_frames, t.log_files)
+
+
+def null_column_pruning(spark: SparkSession, root: str) -> DataFrame:
+    return frames.null_column_pruning(Tables(spark, root).sensor_frames)
+
+
+# ------------------------------------------------------------------------- catalogue
+
+
+def _data_tables(t: Tables) -> dict[str, DataFrame]:
+    return {"log_messages": t.log_messages, "flight_records": t.flight_records, "sensor_frames": t.sensor_frames}
+
+
+def active_vehicles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.active_vehicles_per_day(Tables(spark, root).log_files)
+
+
+def vehicle_tag_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.vehicle_tag_audit(t.log_files, t.vehicles)
+
+
+def orphan_sources(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.orphan_sources(t.log_files, _data_tables(t))
+
+
+def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.repeated_rows_report(_data_tables(Tables(spark, root)))
+
+
+def vehicle_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.vehicle_daily_activity(t.log_files, _data_tables(t))
+
+
+def recording_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.recording_sessions(t.log_messages, t.flight_records, t.sensor_frames)
+
+
+# ---------------------------------------------------------------------- CAN and serial
+
+
+def can_frame_validity(spark: SparkSession, root: str) -> DataFrame:
+    return signals.can_frame_validity(Tables(spark, root).log_messages)
+
+
+def can_signal_decode(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return signals.can_signal_decode(t.log_messages, t.signal_layouts)
+
+
+def engine_counter_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return signals.engine_counter_gaps(Tables(spark, root).log_messages)
+
+
+def engine_overheat_episodes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return signals.engine_overheat_episodes(t.log_messages, t.signal_layouts)
+
+
+def signal_downsample(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return signals.signal_downsample(t.log_messages, t.signal_layouts)
+
+
+def serial_checksum_check(spark: SparkSession, root: str) -> DataFrame:
+    return signals.serial_checksum_check(Tables(spark, root).log_messages)
+
+
+def serial_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    return signals.serial_error_rates(Tables(spark, root).log_messages)
