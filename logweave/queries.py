@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import catalog, flight, frames, points, signals
+from logweave.operators import catalog, flight, frames, motion, points, sensors, signals
 from logweave.operators import messages as msg
 from logweave.operators import timing
 from logweave.sources.tables import Tables
@@ -235,3 +235,41 @@ def serial_checksum_check(spark: SparkSession, root: str) -> DataFrame:
 
 def serial_error_rates(spark: SparkSession, root: str) -> DataFrame:
     return signals.serial_error_rates(Tables(spark, root).log_messages)
+
+
+# --------------------------------------------------------------------------- sensors
+
+
+def sensor_ema(spark: SparkSession, root: str) -> DataFrame:
+    return sensors.sensor_ema(Tables(spark, root).log_messages)
+
+
+def filtered_value_check(spark: SparkSession, root: str) -> DataFrame:
+    return sensors.filtered_value_check(Tables(spark, root).log_messages)
+
+
+def sensor_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sensors.sensor_value_quantiles(Tables(spark, root).log_messages)
+
+
+def sensor_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return sensors.sensor_anomaly_scores(Tables(spark, root).log_messages)
+
+
+# ---------------------------------------------------------------- position and power
+
+
+def gps_track_length(spark: SparkSession, root: str) -> DataFrame:
+    return motion.gps_track_length(Tables(spark, root).log_messages)
+
+
+def battery_energy(spark: SparkSession, root: str) -> DataFrame:
+    return motion.battery_energy(Tables(spark, root).log_messages)
+
+
+def imu_vibration(spark: SparkSession, root: str) -> DataFrame:
+    return motion.imu_vibration(Tables(spark, root).log_messages)
+
+
+def parked_locations(spark: SparkSession, root: str) -> DataFrame:
+    return motion.parked_locations(Tables(spark, root).log_messages)
