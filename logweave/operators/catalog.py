@@ -127,3 +127,23 @@ def recording_sessions(messages: DataFrame, records: DataFrame, frames: DataFram
         F.min("start").over(sw).alias("session_start"),
         F.max("end").over(sw).alias("session_end"),
     )
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+
+REPEATED_ROWS_REPORT_SQL = """
+SELECT 'log_messages' AS table_name, source, count(*) AS rows, count(DISTINCT seq) AS distinct_rows,
+       count(*) - count(DISTINCT seq) AS extra FROM log_messages GROUP BY source
+UNION ALL
+SELECT 'flight_records', source, count(*), count(DISTINCT seq), count(*) - count(DISTINCT seq)
+FROM flight_records GROUP BY source
+UNION ALL
+SELECT 'sensor_frames', source, count(*), count(DISTINCT seq), count(*) - count(DISTINCT seq)
+FROM sensor_frames GROUP BY source
+"""
+
+VEHICLE_TAG_AUDIT_SQL = """
+WITH f AS (SELECT source, vehicle, nullif(regexp_extract(source, 'fleet/([^/]*)', 1), '') AS path_vehicle FROM log_files)
+SELECT source, vehicle, path_vehicle, path_vehicle IN (SELECT vehicle FROM vehicles) AS known
+FROM f WHERE vehicle IS NULL OR vehicle IS DISTINCT FROM path_vehicle
+"""

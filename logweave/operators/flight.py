@@ -269,3 +269,47 @@ def describe_measurements(loaded: DataFrame) -> DataFrame:
         "measurement", F.col("field").alias("column"), F.lit("field").alias("role"), F.expr(KIND_TYPE).alias("data_type")
     ).distinct()
     return time_rows.unionByName(tag_rows).unionByName(field_rows)
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+
+_KEPT_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (source, seq) source, seq, measurement, timestamp_s FROM flight_records),
+k AS (SELECT source, seq, measurement, CAST(trunc(timestamp_s * 1e9) AS BIGINT) AS t FROM r
+      WHERE measurement NOT IN ('FMT', 'FMTU', 'MULT', 'ISBD', 'ISBH')
+        AND timestamp_s IS NOT NULL AND NOT isnan(timestamp_s) AND NOT isinf(timestamp_s)),
+i AS (SELECT *, row_number() OVER (PARTITION BY source, measurement ORDER BY seq) - 1 AS i FROM k),
+u AS (SELECT *, i + max(t - i) OVER (PARTITION BY source, measurement ORDER BY seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS unique_time FROM i)
+"""
+
+MONOTONIC_TIME_SQL = _KEPT_RECORDS_SQL + """
+SELECT source, seq, measurement, t AS time, unique_time, unique_time - t AS shift FROM u
+"""
+
+TIMESTAMP_COLLISIONS_SQL = _KEPT_RECORDS_SQL + """
+SELECT source, measurement, count(*) AS records, count(*) - count(DISTINCT t) AS collisions,
+       count(*) FILTER (WHERE unique_time > t) AS shifted, coalesce(max(unique_time - t), 0) AS max_shift_ns
+FROM u GROUP BY source, measurement
+"""
+
+FLIGHT_POINT_COUNTS_SQL = _KEPT_RECORDS_SQL + """
+, c AS (SELECT measurement, count(*) AS points, min((source, seq)) AS first FROM k GROUP BY measurement)
+SELECT measurement, points, CAST(row_number() OVER (ORDER BY points DESC, first) AS INTEGER) AS rank FROM c
+UNION ALL
+SELECT NULL, (SELECT count(*) FROM k), 0
+"""
+
+FLIGHT_TIME_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (source, seq) source, seq, timestamp_s,
+                  timestamp_s IS NOT NULL AND NOT isnan(timestamp_s) AND NOT isinf(timestamp_s) AS fin
+           FROM flight_records),
+h AS (SELECT *, max(CASE WHEN fin THEN timestamp_s END) OVER (PARTITION BY source ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM r)
+SELECT source, count(*) AS records, count(*) FILTER (WHERE timestamp_s IS NULL) AS null_times,
+       count(*) FILTER (WHERE timestamp_s IS NOT NULL AND NOT fin) AS nonfinite_times,
+       count(*) FILTER (WHERE timestamp_s = 0) AS zero_times,
+       count(*) FILTER (WHERE fin AND timestamp_s < hi) AS backward,
+       min(CASE WHEN fin THEN timestamp_s END) AS first_s, max(CASE WHEN fin THEN timestamp_s END) AS last_s
+FROM h GROUP BY source
+"""

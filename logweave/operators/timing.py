@@ -92,3 +92,38 @@ def time_reversals(messages: DataFrame) -> DataFrame:
         F.count_if(step > 0).alias("reversals"),
         F.coalesce(F.max(F.when(step > 0, step)), F.lit(0)).cast("long").alias("max_step_ns"),
     )
+
+
+# DuckDB restatements of the queries above, over views named after the tables.
+
+PUBLISH_LATENCY_STATS_SQL = """
+WITH m AS (SELECT DISTINCT ON (source, seq) source, seq, topic, log_time, publish_time FROM log_messages)
+SELECT topic, count(*) AS messages, min(log_time - publish_time) AS min_ns, max(log_time - publish_time) AS max_ns,
+       avg(log_time - publish_time) AS avg_ns, count(*) FILTER (WHERE publish_time > log_time) AS ahead
+FROM m GROUP BY topic
+"""
+
+TOPIC_RATES_SQL = """
+WITH m AS (SELECT DISTINCT ON (source, seq) source, seq, topic, log_time FROM log_messages),
+g AS (SELECT source, topic, count(*) AS messages, min(log_time) AS first_time, max(log_time) AS last_time
+      FROM m GROUP BY source, topic)
+SELECT *, CASE WHEN last_time <> first_time
+          THEN (messages - 1) / ((last_time - first_time) / 1e9) END AS rate_hz FROM g
+"""
+
+TOPIC_DROPOUTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (source, seq) source, seq, topic, log_time FROM log_messages),
+p AS (SELECT source, topic, log_time,
+             lead(log_time) OVER (PARTITION BY source, topic ORDER BY log_time, seq) AS nxt FROM m)
+SELECT source, topic, log_time AS gap_start, nxt AS gap_end, nxt - log_time AS gap_ns_seen
+FROM p WHERE nxt - log_time > 1000000000
+"""
+
+TIME_REVERSALS_SQL = """
+WITH m AS (SELECT DISTINCT ON (source, seq) source, seq, topic, log_time FROM log_messages),
+p AS (SELECT *, max(log_time) OVER (PARTITION BY source, topic ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM m)
+SELECT source, topic, count(*) AS messages, count(*) FILTER (WHERE log_time < hi) AS reversals,
+       coalesce(max(hi - log_time) FILTER (WHERE log_time < hi), 0) AS max_step_ns
+FROM p GROUP BY source, topic
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import catalog, flight, frames, motion, points, sensors, signals
+from logweave.operators import catalog, flight, frames, motion, points, sensors, signals, surface, text
 from logweave.operators import messages as msg
 from logweave.operators import timing
 from logweave.sources.tables import Tables
@@ -273,3 +273,32 @@ def imu_vibration(spark: SparkSession, root: str) -> DataFrame:
 
 def parked_locations(spark: SparkSession, root: str) -> DataFrame:
     return motion.parked_locations(Tables(spark, root).log_messages)
+
+
+# ---------------------------------------------------------------- text and schemas
+
+
+def status_text_search(spark: SparkSession, root: str) -> DataFrame:
+    return text.status_text_search(Tables(spark, root).log_messages)
+
+
+def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return text.schema_conformance(t.log_messages, t.log_channels)
+
+
+# ------------------------------------------------------------------- query surface
+
+
+def stored_measurements(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The loaded stores of a tables root, by view name."""
+    t = Tables(spark, root)
+    return {
+        "flight_points": flight.flight_log_load(t.flight_records, t.log_files),
+        "frame_points": frames.wide_table_load(t.sensor_frames, t.log_files),
+        "store_points": points.point_store_upsert(t.point_writes),
+    }
+
+
+def sql_over_measurements(spark: SparkSession, root: str, sql: str = surface.DEFAULT_SQL) -> DataFrame:
+    return surface.sql_over_measurements(spark, stored_measurements(spark, root), sql)
