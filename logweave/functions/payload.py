@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.session import ship_package
+
 LEAF = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -198,6 +200,7 @@ def decode_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 
     Invalid payloads get ``valid = false`` and null leaves. Rows keep their other columns.
     """
+    ship_package(df.sparkSession)
     others = [c for c in df.columns if c != payload_col]
     stage = df.select(*others, payload_text(F.col(payload_col)).alias("_t")).select(
         *others,
@@ -233,6 +236,7 @@ def decode_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 
 def payload_validity_flag(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add only ``valid``; cheaper than :func:`decode_payloads` when leaves are not needed."""
+    ship_package(df.sparkSession)
     others = [c for c in df.columns if c != payload_col]
     stage = df.select(*others, payload_text(F.col(payload_col)).alias("_t")).select(
         *others,

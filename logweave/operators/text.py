@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from logweave.functions import payload as P
 from logweave.operators.messages import decoded_messages
+from logweave.session import ship_package
 from logweave.sources.tables import distinct_rows
 
 STATUS_TOPIC = "status/log"
@@ -37,6 +38,7 @@ def _contains_udf(term: str):
 def status_text_search(messages: DataFrame, term: str = "battery low") -> DataFrame:
     """Status messages whose text contains ``term`` after NFC normalisation and case
     folding on both sides (white space kept as it is)."""
+    ship_package(messages.sparkSession)
     dec = decoded_messages(messages.where(F.col("topic") == STATUS_TOPIC)).where("valid")
     text, level = P.leaf("text"), P.leaf("level")
     rows = dec.select(
@@ -138,6 +140,7 @@ def schema_conformance(messages: DataFrame, channels: DataFrame) -> DataFrame:
     so adaptive execution broadcasts it when it is small and splits skewed channels when
     it is not.
     """
+    ship_package(messages.sparkSession)
     m = distinct_rows(messages.select("source", "seq", "topic", "payload"))
     chans = distinct_rows(channels.select("source", "channel_id", "topic", "schema_text"), ["source", "channel_id"])
     schemas = chans.groupBy("source", "topic").agg(F.min_by("schema_text", "channel_id").alias("schema_text"))

@@ -7,12 +7,16 @@ live in :mod:`logweave.operators` and take frames, so they work on any source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import catalog, flight, frames, motion, points, sensors, signals, surface, text
 from logweave.operators import messages as msg
 from logweave.operators import timing
-from logweave.sources.tables import Tables
+from logweave.session import fresh_dir
+from logweave.sources.tables import Tables, read_stream
+from logweave.streaming import ingest
 
 
 # -------------------------------------------------------------------- message payloads
@@ -302,3 +306,61 @@ def stored_measurements(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def sql_over_measurements(spark: SparkSession, root: str, sql: str = surface.DEFAULT_SQL) -> DataFrame:
     return surface.sql_over_measurements(spark, stored_measurements(spark, root), sql)
+
+
+# ------------------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = fresh_dir(spark, label)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def topic_minute_counts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "topic-minute-counts")
+    ingest.run_until_caught_up(ingest.topic_minute_counts(read_stream(spark, root, "log_messages"), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def latency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "latency-alerts")
+    ingest.run_until_caught_up(ingest.latency_alerts(read_stream(spark, root, "log_messages"), out, ckpt))
+    return spark.read.schema(ingest.LATENCY_ALERT_SCHEMA).parquet(out)
+
+
+def upload_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "upload-arrivals")
+    ingest.run_until_caught_up(ingest.upload_arrivals(read_stream(spark, root, "log_files"), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def point_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "point-stream-upsert")
+    ingest.run_until_caught_up(ingest.point_stream_upsert(read_stream(spark, root, "point_writes"), out, ckpt))
+    return ingest.read_point_store(spark, out)
+
+
+def frame_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "frame-stream-merge")
+    ingest.run_until_caught_up(ingest.frame_stream_merge(read_stream(spark, root, "sensor_frames"), out, ckpt))
+    return ingest.read_frame_store(spark, out, Tables(spark, root).log_files)
+
+
+def flight_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "flight-stream-ingest")
+    ingest.run_until_caught_up(ingest.flight_stream_ingest(read_stream(spark, root, "flight_records"), out, ckpt))
+    return ingest.read_flight_store(spark, out, Tables(spark, root).log_files)
+
+
+def message_stream_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """The schema is inferred over the whole table first, then given to the stream."""
+    out, ckpt = _stream_dirs(spark, "message-stream-conversion")
+    quarantine = out + "-quarantine"
+    types = spark.createDataFrame(
+        [tuple(r) for r in msg.schema_inference(Tables(spark, root).log_messages).where("position > 2")
+         .select("column", "data_type").collect()],
+        "column string, data_type string",
+    )
+    q = ingest.message_stream_conversion(read_stream(spark, root, "log_messages"), types, out, quarantine, ckpt)
+    ingest.run_until_caught_up(q)
+    return ingest.read_batches(spark, out, ingest.CONVERTED_SCHEMA)

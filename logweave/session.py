@@ -50,3 +50,33 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers, once per context.
+
+    Python functions that run inside tasks are pickled by reference to their module, so
+    the workers must be able to import ``logweave``. The package is zipped into a fresh
+    folder under the checkpoint root and handed to ``addPyFile``, which distributes it.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "logweave.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -100,11 +100,18 @@ def table_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream: every new Parquet file in it arrives as new rows."""
+    """Read a table as a file stream: every new Parquet file in it arrives as new rows.
+
+    A table stored as one Parquet file is streamed from its folder with a file-name
+    filter, since a file stream watches folders.
+    """
     reader = spark.readStream.schema(table_schema(spark, root, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 class Tables:
@@ -123,10 +130,14 @@ class Tables:
 def distinct_rows(df: DataFrame, keys=("source", "seq")) -> DataFrame:
     """Drop verbatim copies of rows, which share their identifying key.
 
-    Implemented as an aggregation, so duplicates meet map-side before the shuffle and
-    unused columns are pruned before anything moves.
+    Rows are hash-partitioned on the key into ``spark.sql.shuffle.partitions`` parts and
+    deduplicated within each part; the aggregation reuses that partitioning, and unused
+    columns are pruned before anything moves. The part count is fixed rather than left to
+    adaptive coalescing because per-message decoding usually follows, and its cost
+    depends on rows, not bytes.
     """
-    return df.dropDuplicates(list(keys))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys).dropDuplicates(list(keys))
 
 
 def path_vehicle(source_col) -> "F.Column":
