@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
+from logweave.session import checkpoint_root
 from logweave.sources.tables import distinct_rows
 
 ORDER = ("source", "log_time", "seq")
@@ -164,17 +165,21 @@ def type_misfits(messages: DataFrame) -> DataFrame:
     )
 
 
-def converted_cells(messages: DataFrame, types: DataFrame | None = None) -> DataFrame:
-    """Typed cells of the sparse wide table (misfits flagged), plus invalid-message rows.
+def converted_cells(messages: DataFrame, types: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed cells of the sparse wide table (misfits flagged) and the decoded messages.
 
-    Returns ``source, seq, topic, log_time, publish_time, valid, column, data_type, fits,``
-    and the four value slots; messages without leaves have ``column`` null.
+    Inferring the types and applying them are two passes over the decoded messages, as
+    in any two-pass conversion. The decoded messages are checkpointed to the shared
+    checkpoint folder in between, so payloads are decoded once and a lost executor costs
+    no recomputation. The type table has one row per column of the wide table, so it is
+    broadcast to the cells, which keep the (source, seq) partitioning of the deduplication.
     """
-    decoded = decoded_messages(messages)
+    checkpoint_root(messages.sparkSession)
+    decoded = decoded_messages(messages).checkpoint(eager=True)
     cells = P.explode_cells(decoded.where("valid"))
     if types is None:
         types = first_value_types(cells)
-    return type_cells(cells, types), decoded
+    return type_cells(cells, F.broadcast(types)), decoded
 
 
 def long_form(typed: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -239,19 +244,21 @@ def message_log_alignment(messages: DataFrame, log_files: DataFrame) -> DataFram
     cells = typed.where(F.col("fits") & (F.col("kind") != "null")).where(
         F.col("value_double").isNull() | ~F.isnan("value_double")
     )
-    cells = cells.select("source", "seq", "log_time", F.col("publish_time").alias("time"), "column", *VALUE_COLS)
-    times = cells.select("source", "seq", "log_time", "time").distinct().select(
-        "source",
-        "seq",
-        "log_time",
-        "time",
-        F.lit("log_time").alias("column"),
-        F.col("log_time").alias("value_long"),
-        F.lit(None).cast("double").alias("value_double"),
-        F.lit(None).cast("boolean").alias("value_bool"),
-        F.lit(None).cast("string").alias("value_text"),
+    # Every kept cell also carries its message's log time as the integer field
+    # ``log_time``; the copies of one message collapse in the partial aggregation.
+    both = F.array(
+        F.struct(F.col("column"), *[F.col(c) for c in VALUE_COLS]),
+        F.struct(
+            F.lit("log_time").alias("column"),
+            F.col("log_time").alias("value_long"),
+            F.lit(None).cast("double").alias("value_double"),
+            F.lit(None).cast("boolean").alias("value_bool"),
+            F.lit(None).cast("string").alias("value_text"),
+        ),
     )
-    tagged = tag_vehicle(cells.unionByName(times), log_files)
+    cells = cells.select("source", "seq", "log_time", F.col("publish_time").alias("time"), F.explode(both).alias("_c"))
+    cells = cells.select("source", "seq", "log_time", "time", *[F.col(f"_c.{c}").alias(c) for c in ("column", *VALUE_COLS)])
+    tagged = tag_vehicle(cells, log_files)
     return last_value_merge(tagged, ["vehicle", "time"], ["source", "log_time", "seq"])
 
 
