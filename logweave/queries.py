@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import catalog, flight, frames, motion, points, sensors, signals, surface, text
+from logweave.operators import catalog, flight, frames, motion, points, quality, sensors, signals, surface, text
 from logweave.operators import messages as msg
 from logweave.operators import timing
 from logweave.session import fresh_dir
@@ -364,3 +364,11 @@ def message_stream_conversion(spark: SparkSession, root: str) -> DataFrame:
     q = ingest.message_stream_conversion(read_stream(spark, root, "log_messages"), types, out, quarantine, ckpt)
     ingest.run_until_caught_up(q)
     return ingest.read_batches(spark, out, ingest.CONVERTED_SCHEMA)
+
+
+# --------------------------------------------------------------------------- quality
+
+
+def bad_recording_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.bad_recording_classifier(t.log_files, t.log_messages, t.flight_records)
