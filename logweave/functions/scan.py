@@ -49,6 +49,8 @@ def prefix_scan(
     g = list(group)
     inner = Window.partitionBy(*g, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     staged = df.withColumn("_scan_v", value).withColumn("_scan_local", _agg(op, F.col("_scan_v")).over(inner))
+    # Totals come from the windowed rows, which are already clustered by (series, block):
+    # both branches then share one shuffle of the input.
     totals = staged.groupBy(*g, BLOCK).agg(_agg(op, F.col("_scan_v")).alias("_scan_tot"))
     before = Window.partitionBy(*g).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
@@ -84,13 +86,10 @@ def consecutive_pairs(
     cols = list(dict.fromkeys([*order, *carry]))
     row = F.struct(*[F.col(c) for c in cols])
     inner = Window.partitionBy(*g, BLOCK).orderBy(*order)
-    within = (
-        df.select(*g, BLOCK, *cols)
-        .withColumn("_prev", F.lag(row).over(inner))
-        .where(F.col("_prev").isNotNull())
-        .select(*g, F.col("_prev").alias("_p"), row.alias("_n"))
-    )
-    ends = df.groupBy(*g, BLOCK).agg(
+    lagged = df.select(*g, BLOCK, *cols).withColumn("_prev", F.lag(row).over(inner))
+    within = lagged.where(F.col("_prev").isNotNull()).select(*g, F.col("_prev").alias("_p"), row.alias("_n"))
+    # Block ends come from the same windowed rows, so the input is shuffled once.
+    ends = lagged.groupBy(*g, BLOCK).agg(
         F.min_by(row, F.struct(*[F.col(c) for c in order])).alias("_first"),
         F.max_by(row, F.struct(*[F.col(c) for c in order])).alias("_last"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.scan import prefix_scan, with_block
 from logweave.operators.messages import tag_vehicle
+from logweave.session import materialize
 from logweave.sources.tables import distinct_rows
 
 # Format and metadata record types that describe the log rather than the vehicle.
@@ -37,10 +38,12 @@ def seconds_to_nanos(col: str = "timestamp_s") -> Column:
 
 
 def timed_records(records: DataFrame) -> DataFrame:
-    """Distinct records that become points: no metadata types, a finite time; adds ``t``."""
-    r = distinct_rows(records)
-    r = r.where(~F.col("measurement").isin(*METADATA_TYPES)).where(finite_time())
-    return r.withColumn("t", seconds_to_nanos())
+    """Distinct records that become points: no metadata types, a finite time; adds ``t``.
+
+    The result feeds several scans, so it is materialised once in the checkpoint folder.
+    """
+    r = records.where(~F.col("measurement").isin(*METADATA_TYPES)).where(finite_time())
+    return materialize(distinct_rows(r).withColumn("t", seconds_to_nanos()))
 
 
 def unique_times(records: DataFrame, span: int = SEQ_SPAN) -> DataFrame:

@@ -10,6 +10,7 @@ from logweave.functions import payload as P
 from logweave.functions.scan import consecutive_pairs, with_block
 from logweave.functions.times import NS_PER_SECOND, floor_div
 from logweave.operators.messages import decoded_messages
+from logweave.session import materialize
 from logweave.sources.tables import path_vehicle
 
 # Mean Earth radius in metres (IUGG), used for great-circle distances.
@@ -43,7 +44,7 @@ def gps_fixes(messages: DataFrame) -> DataFrame:
 def gps_track_length(messages: DataFrame) -> DataFrame:
     """Per recording: fixes, ground distance travelled between consecutive fixes, and the
     first and last fix time."""
-    fixes = gps_fixes(messages)
+    fixes = materialize(gps_fixes(messages))
     pairs = consecutive_pairs(with_block(fixes, "log_time", TIME_SPAN), ["source"], ["log_time", "seq"], ["lat", "lon"])
     dist = pairs.groupBy("source").agg(
         F.sum(haversine_m(F.col("prev_lat"), F.col("prev_lon"), F.col("next_lat"), F.col("next_lon"))).alias("_m")
@@ -59,9 +60,9 @@ def battery_energy(messages: DataFrame) -> DataFrame:
     """Per recording: battery samples, energy drawn (trapezoid rule over power = voltage
     x current, in watt-hours) and peak power."""
     dec = decoded_messages(messages.where(F.col("topic") == "battery/state"))
-    s = dec.select(
+    s = materialize(dec.select(
         "source", "seq", "log_time", (P.number_at("voltage") * P.number_at("current")).alias("p")
-    ).where(F.col("p").isNotNull())
+    ).where(F.col("p").isNotNull()))
     pairs = consecutive_pairs(with_block(s, "log_time", TIME_SPAN), ["source"], ["log_time", "seq"], ["log_time", "p"])
     dt = (F.col("next_log_time") - F.col("prev_log_time")).cast("double") / F.lit(1e9)
     step = F.when(dt > 0, (F.col("prev_p") + F.col("next_p")) / 2 * dt).otherwise(F.lit(0.0))

@@ -10,6 +10,7 @@ from logweave.functions import payload as P
 from logweave.functions.scan import consecutive_pairs, prefix_scan, with_block
 from logweave.functions.times import NS_PER_SECOND, floor_div, ns_to_date
 from logweave.operators.messages import decoded_messages
+from logweave.session import materialize
 from logweave.sources.tables import path_vehicle
 
 SEQ_SPAN = 1 << 16
@@ -77,9 +78,9 @@ def engine_counter_gaps(messages: DataFrame) -> DataFrame:
     wrapping counter in bytes 0 and 1."""
     f = _frames(messages, F.col("topic") == ENGINE_TOPIC).where(F.col("valid") & F.col("data").isNotNull())
     b0, b1 = F.try_element_at("data", F.lit(1)), F.try_element_at("data", F.lit(2))
-    f = f.where(is_byte(b0) & is_byte(b1)).select(
+    f = materialize(f.where(is_byte(b0) & is_byte(b1)).select(
         "source", "seq", (b0["value_long"] * 256 + b1["value_long"]).alias("counter")
-    )
+    ))
     frames = f.groupBy("source").agg(F.count(F.lit(1)).alias("frames"))
     pairs = consecutive_pairs(with_block(f, "seq", SEQ_SPAN), ["source"], ["seq"], ["counter"])
     d = F.pmod(F.col("next_counter") - F.col("prev_counter"), F.lit(65536))

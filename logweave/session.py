@@ -80,3 +80,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one extracted frame feeds several branches of a plan, so that expensive
+    work under it (deduplication, payload decoding) runs once, and where a long lineage
+    would otherwise be recomputed after a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
