@@ -147,3 +147,41 @@ WITH f AS (SELECT source, vehicle, nullif(regexp_extract(source, 'fleet/([^/]*)'
 SELECT source, vehicle, path_vehicle, path_vehicle IN (SELECT vehicle FROM vehicles) AS known
 FROM f WHERE vehicle IS NULL OR vehicle IS DISTINCT FROM path_vehicle
 """
+
+ORPHAN_SOURCES_SQL = """
+WITH found AS (SELECT DISTINCT source, 'log_messages' AS t FROM log_messages
+               UNION SELECT DISTINCT source, 'flight_records' FROM flight_records
+               UNION SELECT DISTINCT source, 'sensor_frames' FROM sensor_frames),
+f AS (SELECT source, CASE format WHEN 'mcap' THEN 'log_messages' WHEN 'bin' THEN 'flight_records'
+                                 WHEN 'parquet' THEN 'sensor_frames' END AS home FROM log_files)
+SELECT source, 'empty' AS issue FROM f WHERE NOT EXISTS (SELECT 1 FROM found WHERE found.source = f.source AND found.t = f.home)
+UNION
+SELECT source, 'uncatalogued' FROM found WHERE source NOT IN (SELECT source FROM log_files)
+UNION
+SELECT found.source, 'wrong_table' FROM found JOIN f ON found.source = f.source WHERE found.t IS DISTINCT FROM f.home
+"""
+
+VEHICLE_DAILY_ACTIVITY_SQL = """
+WITH k AS (SELECT DISTINCT source, seq FROM (SELECT source, seq FROM log_messages UNION ALL
+                                             SELECT source, seq FROM flight_records UNION ALL
+                                             SELECT source, seq FROM sensor_frames)),
+n AS (SELECT source, count(*) AS n FROM k GROUP BY source),
+f AS (SELECT nullif(regexp_extract(source, 'fleet/([^/]*)', 1), '') AS vehicle, CAST(recorded_at AS DATE) AS day,
+             size_bytes, format, source FROM log_files WHERE recorded_at IS NOT NULL)
+SELECT vehicle, day, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes, CAST(coalesce(sum(n.n), 0) AS BIGINT) AS rows,
+       list_sort(list(DISTINCT format)) AS formats
+FROM f LEFT JOIN n USING (source) GROUP BY ALL
+"""
+
+RECORDING_SESSIONS_SQL = """
+WITH t AS (SELECT source, log_time AS t FROM log_messages UNION ALL SELECT source, log_time FROM sensor_frames
+           UNION ALL SELECT source, CAST(trunc(timestamp_s * 1e9) AS BIGINT) FROM flight_records
+           WHERE timestamp_s IS NOT NULL AND NOT isnan(timestamp_s) AND NOT isinf(timestamp_s)),
+r AS (SELECT source, min(t) AS s, max(t) AS e, nullif(regexp_extract(source, 'fleet/([^/]*)', 1), '') AS vehicle
+      FROM t WHERE t IS NOT NULL GROUP BY source),
+o AS (SELECT *, max(e) OVER (PARTITION BY vehicle ORDER BY s, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach + 60000000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY vehicle ORDER BY s, source ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT source, vehicle, min(source) OVER w AS session, min(s) OVER w AS session_start, max(e) OVER w AS session_end
+FROM g WINDOW w AS (PARTITION BY vehicle, sid)
+"""

@@ -316,3 +316,36 @@ SELECT source, count(*) AS records, count(*) FILTER (WHERE timestamp_s IS NULL)
        min(CASE WHEN fin THEN timestamp_s END) AS first_s, max(CASE WHEN fin THEN timestamp_s END) AS last_s
 FROM h GROUP BY source
 """
+
+FLIGHT_LOG_LOAD_SQL = _KEPT_RECORDS_SQL.replace(
+    "SELECT DISTINCT ON (source, seq) source, seq, measurement, timestamp_s FROM flight_records",
+    "SELECT DISTINCT ON (source, seq) source, seq, measurement, timestamp_s, fields FROM flight_records",
+).replace("SELECT source, seq, measurement, CAST(trunc", "SELECT source, seq, measurement, fields, CAST(trunc") + """
+, f AS (SELECT source, seq, measurement, unique_time AS time, unnest(fields) AS f, generate_subscripts(fields, 1) AS pos FROM u),
+kept AS (SELECT source, seq, measurement, time, pos, f.name AS field, f.kind AS kind,
+                CASE WHEN f.kind = 'float' THEN f.num END AS value_double,
+                CASE WHEN f.kind = 'int' THEN f.whole END AS value_long,
+                CASE WHEN f.kind = 'string' THEN f.text END AS value_text
+         FROM f WHERE f.name <> 'mavpackettype' AND ((f.kind = 'float' AND f.num IS NOT NULL)
+               OR (f.kind = 'int' AND f.whole IS NOT NULL) OR (f.kind = 'string' AND f.text IS NOT NULL))),
+pts AS (SELECT * FROM kept
+        UNION ALL
+        SELECT source, seq, measurement, unique_time, 0, '_placeholder', 'int', NULL, 1, NULL FROM u
+        WHERE (source, seq) NOT IN (SELECT (source, seq) FROM kept)),
+v AS (SELECT pts.*, nullif(l.vehicle, '') AS vehicle FROM pts
+      LEFT JOIN (SELECT DISTINCT ON (source) source, vehicle FROM log_files) l ON pts.source = l.source),
+w AS (SELECT measurement, vehicle, time, field,
+             arg_max({'k': kind, 'd': value_double, 'l': value_long, 't': value_text}, (source, seq, pos)) AS x
+      FROM v GROUP BY ALL)
+SELECT measurement, vehicle, time, field, x.k AS kind, x.d AS value_double, x.l AS value_long, x.t AS value_text FROM w
+"""
+
+FLIGHT_FIELD_SUMMARY_SQL = FLIGHT_LOG_LOAD_SQL.split("\nv AS (")[0].rstrip().rstrip(",") + """
+, n AS (SELECT measurement, field, coalesce(value_double, CAST(value_long AS DOUBLE)) AS x FROM kept
+        WHERE kind IN ('float', 'int'))
+SELECT measurement, field, count(*) AS n, count(*) FILTER (WHERE isnan(x) OR isinf(x)) AS nonfinite,
+       min(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS min_value,
+       max(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS max_value,
+       avg(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS mean_value
+FROM n GROUP BY ALL
+"""

@@ -328,3 +328,17 @@ def channel_message_counts(channels: DataFrame, messages: DataFrame, log_files:
         F.lit(None).cast("string").alias("topic"), F.coalesce("messages", F.lit(0)).cast("long").alias("messages")
     )
     return per_topic.unionByName(total)
+
+
+# DuckDB restatements, over views named after the tables.
+
+CHANNEL_COUNT_RECONCILIATION_SQL = """
+WITH c AS (SELECT source, topic, sum(message_count) AS summary
+           FROM (SELECT DISTINCT ON (source, channel_id) * FROM log_channels) GROUP BY source, topic),
+m AS (SELECT source, topic, count(*) AS scanned
+      FROM (SELECT DISTINCT ON (source, seq) source, seq, topic FROM log_messages) GROUP BY source, topic)
+SELECT coalesce(c.source, m.source) AS source, coalesce(c.topic, m.topic) AS topic,
+       CAST(c.summary AS BIGINT) AS summary_count, CAST(coalesce(m.scanned, 0) AS BIGINT) AS scanned_count,
+       CASE WHEN c.summary IS NOT NULL THEN c.summary = coalesce(m.scanned, 0) END AS matches
+FROM c FULL OUTER JOIN m ON c.source = m.source AND c.topic = m.topic
+"""
