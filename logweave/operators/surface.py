@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Default question over the stored measurements: rows and fields per table, as a load check.
 DEFAULT_SQL = """
-SELECT 'flight' AS store, measurement, COUNT(DISTINCT vehicle, time) AS points, COUNT(DISTINCT field) AS fields
+SELECT 'flight' AS store, measurement, COUNT(DISTINCT named_struct('v', vehicle, 't', time)) AS points, COUNT(DISTINCT field) AS fields
 FROM flight_points GROUP BY measurement
 UNION ALL
-SELECT 'frames' AS store, 'sensor_frames' AS measurement, COUNT(DISTINCT vehicle, time) AS points,
+SELECT 'frames' AS store, 'sensor_frames' AS measurement, COUNT(DISTINCT named_struct('v', vehicle, 't', time)) AS points,
        COUNT(DISTINCT `column`) AS fields
 FROM frame_points
 UNION ALL
-SELECT concat('store:', database) AS store, measurement, COUNT(DISTINCT vehicle, time) AS points,
+SELECT concat('store:', database) AS store, measurement, COUNT(DISTINCT named_struct('v', vehicle, 't', time)) AS points,
        COUNT(DISTINCT field) AS fields
 FROM store_points GROUP BY database, measurement
 """
