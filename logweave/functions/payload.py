@@ -14,12 +14,14 @@ fraction or an exponent), ``string``, ``null`` and ``nested``. Every array expan
 way also leaves a marker of kind ``array`` at its own path, with its length in
 ``value_long``, so readers can tell an empty array from a missing key.
 
-The work runs in the JVM with Spark's variant functions. Variant parsing cannot decide a
-few inputs exactly: it rejects duplicate keys, sorts object keys (which loses the text
-order that settles path collisions), reads ``1.0`` and a 20-digit integer both as
-``DECIMAL(p,0)``, and re-prints nested elements in its own way. Only the messages that hit
-one of those cases are sent, as text, through an Arrow-batched Python helper; every other
-message's argument to it is null, so the Python side sees almost nothing.
+Two decoders give the same leaves. The exact one parses each payload with Python's JSON
+parser in an Arrow-batched helper. The variant one works in the JVM with Spark's variant
+functions; variant parsing cannot decide a few inputs exactly (it rejects duplicate keys,
+sorts object keys, which loses the text order that settles path collisions, reads ``1.0``
+and a 20-digit integer both as ``DECIMAL(p,0)``, and re-prints nested elements in its own
+way), so only the messages that hit one of those cases go through the helper. Validity
+alone (:func:`payload_validity_flag`) is decided in the JVM, with the helper only for
+payloads the variant parser rejects.
 """
 
 from __future__ import annotations
@@ -195,11 +197,26 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def decode_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+def decode_payloads(df: DataFrame, payload_col: str = "payload", method: str = "exact") -> DataFrame:
     """Add ``valid boolean`` and ``leaves array<leaf>`` for every row; drop the payload.
 
     Invalid payloads get ``valid = false`` and null leaves. Rows keep their other columns.
+
+    ``method="exact"`` (the default) decodes every payload with the Arrow-batched helper:
+    it is exact by construction, and measured on 140k sample messages on 8 cores it took
+    1.5 s against 3.1 s for the variant path, whose nested lambda functions are
+    interpreted rather than compiled. ``method="variant"`` decodes in the JVM and sends
+    only the undecidable messages to the helper; both give the same leaves.
     """
+    if method == "exact":
+        ship_package(df.sparkSession)
+        others = [c for c in df.columns if c != payload_col]
+        decoded = df.select(*others, _decode_udf(payload_text(F.col(payload_col))).alias("_d"))
+        return decoded.select(
+            *others,
+            F.coalesce(F.col("_d.valid"), F.lit(False)).alias("valid"),
+            F.col("_d.leaves").alias("leaves"),
+        )
     ship_package(df.sparkSession)
     others = [c for c in df.columns if c != payload_col]
     stage = df.select(*others, payload_text(F.col(payload_col)).alias("_t")).select(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from logweave.functions import payload as P
 
 
-def decode(spark, payloads):
+def decode(spark, payloads, method="exact"):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id long, payload binary")
-    rows = P.decode_payloads(df).orderBy("id").collect()
+    rows = P.decode_payloads(df, method=method).orderBy("id").collect()
     out = []
     for r in rows:
         leaves = None if r.leaves is None else {x.path: x for x in r.leaves if x.kind != "array"}
@@ -18,11 +18,13 @@ def decode(spark, payloads):
     return out
 
 
-def test_flattening_rules(spark):
+@pytest.mark.parametrize("method", ["exact", "variant"])
+def test_flattening_rules(spark, method):
     (a, b, c, d, e) = decode(
         spark,
         [b'{"p":{"x":7},"q":[8,9]}', b'{"p":{},"q":[]}', b'{"p/x":1,"p":{"x":2}}', b'{"q":[{"x":1}]}',
          b'{"":{"a":1},"k":1,"k":2}'],
+        method,
     )
     assert a[0] and {k: v.value_long for k, v in a[1].items()} == {"p/x": 7, "q[0]": 8, "q[1]": 9}
     assert b[0] and b[1] == {}
@@ -31,15 +33,17 @@ def test_flattening_rules(spark):
     assert e[0] and e[1]["a"].value_long == 1 and e[1]["k"].value_long == 2
 
 
-def test_invalid_payloads_keep_their_row(spark):
+@pytest.mark.parametrize("method", ["exact", "variant"])
+def test_invalid_payloads_keep_their_row(spark, method):
     bad = [b"{broken", b"\xff", b'{"a":1} junk', b'{"a":1}{"b":2}', b"[1,2]", b'{"v": NaN}', b"", b'"text"', b"null"]
-    for valid, leaves in decode(spark, bad):
+    for valid, leaves in decode(spark, bad, method):
         assert valid is False and leaves is None
 
 
-def test_kinds(spark):
+@pytest.mark.parametrize("method", ["exact", "variant"])
+def test_kinds(spark, method):
     [(valid, leaves)] = decode(
-        spark, [b' {"metadata":[1],"n":1,"ok":true,"z":null,"f":1.0,"e":1e0,"s":"1","big":12345678901234567890} ']
+        spark, [b' {"metadata":[1],"n":1,"ok":true,"z":null,"f":1.0,"e":1e0,"s":"1","big":12345678901234567890} '], method
     )
     assert valid
     kinds = {k: v.kind for k, v in leaves.items()}
@@ -59,7 +63,7 @@ def test_jvm_path_agrees_with_exact_path(spark, data_root, scale):
     df = spark.read.parquet(os.path.join(data_root, scale, "log_messages.parquet")).select("source", "seq", "payload")
     df = df.withColumn("rid", F.monotonically_increasing_id())
     raw = {r.rid: r.payload for r in df.select("rid", "payload").collect()}
-    for r in P.decode_payloads(df.select("rid", "payload")).collect():
+    for r in P.decode_payloads(df.select("rid", "payload"), method="variant").collect():
         try:
             text = raw[r.rid].decode("utf-8")
         except UnicodeDecodeError:
