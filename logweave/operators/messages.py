@@ -86,9 +86,10 @@ def schema_inference(messages: DataFrame) -> DataFrame:
 
 def widened_types(cells: DataFrame) -> DataFrame:
     """``column, data_type``: the narrowest type that holds every non-null value."""
-    present = cells.where(F.col("kind") != "null")
-    stats = present.groupBy("column").agg(
-        F.collect_set("kind").alias("kinds"),
+    # One aggregation over all cells: null leaves add no kind, so a column seen only as
+    # null ends with no kinds and becomes a string column.
+    stats = cells.groupBy("column").agg(
+        F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"),
         F.min("value_long").alias("lo"),
         F.max("value_long").alias("hi"),
         F.count_if((F.col("kind") == "int") & F.col("value_long").isNull()).alias("huge"),
@@ -101,11 +102,7 @@ def widened_types(cells: DataFrame) -> DataFrame:
         "WHEN array_sort(kinds) = array('float', 'int') OR (size(kinds) = 1 AND kinds[0] = 'float') THEN 'double' "
         "ELSE 'string' END"
     )
-    typed = stats.select("column", data_type.alias("data_type"))
-    all_columns = cells.select("column").distinct()
-    return all_columns.join(typed, "column", "left").select(
-        "column", F.coalesce("data_type", F.lit("string")).alias("data_type")
-    )
+    return stats.select("column", data_type.alias("data_type"))
 
 
 def widened_schema(messages: DataFrame) -> DataFrame:
@@ -149,8 +146,7 @@ def type_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
 
 def type_misfits(messages: DataFrame) -> DataFrame:
     """Columns holding values their inferred type cannot take, with the first offender."""
-    cells = _cells_with_times(messages)
-    typed = type_cells(cells, first_value_types(cells))
+    typed, _ = converted_cells(messages)
     bad = typed.where(~F.col("fits"))
     out = bad.groupBy("column", "data_type").agg(
         F.count(F.lit(1)).alias("misfits"),

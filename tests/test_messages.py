@@ -121,3 +121,36 @@ def test_alignment_merges_last_value_per_field(spark, sample):
         value = next(v for v in (x.value_long, x.value_double, x.value_bool, x.value_text) if v is not None)
         got[(x.vehicle, x.time, x.column)] = value
     assert got == {k: v for k, (_, v) in best.items()}
+
+
+def test_widened_schema_fits_every_value(spark, sample):
+    folder, msgs = sample
+    kinds, ints = {}, {}
+    for r, valid, cells in msgs:
+        for c in cells:
+            kinds.setdefault(c[0], set())
+            if c[1] != "null":
+                kinds[c[0]].add(c[1])
+            if c[1] == "int":
+                ints.setdefault(c[0], []).append(c[2])
+    want = {"log_time": "bigint", "publish_time": "bigint"}
+    for col, ks in kinds.items():
+        if not ks:
+            t = "string"
+        elif ks == {"bool"}:
+            t = "boolean"
+        elif ks == {"int"}:
+            vals = ints[col]
+            if None not in vals and "data[" in col and all(0 <= v <= 255 for v in vals):
+                t = "smallint"
+            elif None not in vals and all(-(2**31) <= v < 2**31 for v in vals):
+                t = "int"
+            else:
+                t = "bigint"
+        elif ks <= {"int", "float"}:
+            t = "double"
+        else:
+            t = "string"
+        want[col] = t
+    got = {r.column: r.data_type for r in queries.widened_schema(spark, folder).collect()}
+    assert got == want
