@@ -154,3 +154,20 @@ def test_widened_schema_fits_every_value(spark, sample):
         want[col] = t
     got = {r.column: r.data_type for r in queries.widened_schema(spark, folder).collect()}
     assert got == want
+
+
+def test_latency_quantiles_are_true_values_near_their_rank(spark, sample):
+    import math as m
+
+    folder, msgs = sample
+    by_topic = {}
+    for r, _, _ in msgs:
+        by_topic.setdefault(r.topic, []).append(r.log_time - r.publish_time)
+    for row in queries.latency_quantiles(spark, folder).collect():
+        lat = sorted(by_topic[row.topic])
+        n = len(lat)
+        assert row.messages == n
+        for q, v in ((0.5, row.p50_ns), (0.9, row.p90_ns), (0.99, row.p99_ns)):
+            target = m.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(lat) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
