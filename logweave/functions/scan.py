@@ -46,20 +46,23 @@ def prefix_scan(
 
     ``df`` must carry the block column (see :func:`with_block`) derived from ``order[0]``.
     """
-    g = list(group)
-    inner = Window.partitionBy(*g, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    staged = df.withColumn("_scan_v", value).withColumn("_scan_local", _agg(op, F.col("_scan_v")).over(inner))
-    # Totals come from the windowed rows, which are already clustered by (series, block):
-    # both branches then share one shuffle of the input.
-    totals = staged.groupBy(*g, BLOCK).agg(_agg(op, F.col("_scan_v")).alias("_scan_tot"))
-    before = Window.partitionBy(*g).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *[F.col(c).alias(f"_k_{c}") for c in [*g, BLOCK]],
-        _agg(op, F.col("_scan_tot")).over(before).alias("_scan_carry"),
+    # The series key as one struct: a null field still matches itself, so the block
+    # windows, the block totals and the join back all use the same plain key and share
+    # one partitioning of the input.
+    key = "_scan_key"
+    inner = Window.partitionBy(key, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = (
+        df.withColumn(key, F.struct(*[F.col(c) for c in group]))
+        .withColumn("_scan_v", value)
+        .withColumn("_scan_local", _agg(op, F.col("_scan_v")).over(inner))
     )
-    joined = null_safe_join(staged, carry, [*g, BLOCK])
+    # Totals come from the windowed rows, which are already clustered by (series, block).
+    totals = staged.groupBy(key, BLOCK).agg(_agg(op, F.col("_scan_v")).alias("_scan_tot"))
+    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(key, BLOCK, _agg(op, F.col("_scan_tot")).over(before).alias("_scan_carry"))
+    joined = staged.join(carry, on=[key, BLOCK], how="left")
     return joined.withColumn(out, _combine(op, F.col("_scan_local"), F.col("_scan_carry"))).drop(
-        "_scan_v", "_scan_local", "_scan_carry"
+        key, "_scan_v", "_scan_local", "_scan_carry"
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "logweave", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE with skew splitting, Arrow,
+    RocksDB streaming state, no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -19,6 +20,12 @@ def build_session(master: str = "local[*]", app_name: str = "logweave", **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming de-duplication keeps a key per message; RocksDB keeps that state on
+        # disk rather than on the executor heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
