@@ -16,6 +16,9 @@ from logweave.session import checkpoint_root
 from logweave.sources.tables import distinct_rows
 
 ORDER = ("source", "log_time", "seq")
+# Widest schema whose type table is broadcast to the cells; wider ones are joined by a
+# shuffle on the column name.
+MAX_BROADCAST_COLUMNS = 200_000
 VALUE_COLS = ("value_long", "value_double", "value_bool", "value_text")
 
 
@@ -175,7 +178,10 @@ def converted_cells(messages: DataFrame, types: DataFrame | None = None) -> tupl
     cells = P.explode_cells(decoded.where("valid"))
     if types is None:
         types = first_value_types(cells)
-    return type_cells(cells, F.broadcast(types)), decoded
+    types = types.select("column", "data_type").checkpoint(eager=True)
+    if types.count() <= MAX_BROADCAST_COLUMNS:
+        types = F.broadcast(types)
+    return type_cells(cells, types), decoded
 
 
 def long_form(typed: DataFrame, decoded: DataFrame) -> DataFrame:
