@@ -16,6 +16,8 @@ from logweave.sources.tables import path_vehicle
 SEQ_SPAN = 1 << 16
 TIME_SPAN = 60_000_000_000
 SERIAL_TOPIC = "rs232/0x41"
+# Largest signal catalogue broadcast to the frames; a larger one is joined by a shuffle.
+MAX_BROADCAST_SIGNALS = 100_000
 ENGINE_TOPIC = "can/0x001"
 
 
@@ -47,11 +49,13 @@ def can_signal_decode(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     """Named signals from CAN frames: bytes at an offset, either byte order, optionally
     signed, scaled. Frames too short or holding non-bytes give null raw and value.
 
-    The layout table is a catalogue of signal definitions, a few rows per channel; it is
-    broadcast to the frames, which never move.
+    The layout table is a catalogue of signal definitions, a few rows per channel; below
+    a checked size it is broadcast to the frames, which then never move.
     """
-    lay = F.broadcast(layouts.select("topic", "signal", "byte_offset", "byte_width", "byte_order", "signed", "scale", "bias", "unit"))
-    topics = F.broadcast(layouts.select("topic").distinct())
+    lay = layouts.select("topic", "signal", "byte_offset", "byte_width", "byte_order", "signed", "scale", "bias", "unit")
+    topics = layouts.select("topic").distinct()
+    if lay.count() <= MAX_BROADCAST_SIGNALS:
+        lay, topics = F.broadcast(lay), F.broadcast(topics)
     frames = _frames(messages.join(topics, "topic", "left_semi"), F.lit(True))
     frames = frames.where(F.col("valid") & F.col("data").isNotNull()).select("source", "seq", "log_time", "topic", "data")
     j = frames.join(lay, "topic")
