@@ -319,7 +319,7 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 def topic_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "topic-minute-counts")
     ingest.run_until_caught_up(ingest.topic_minute_counts(read_stream(spark, root, "log_messages"), out, ckpt))
-    return spark.read.parquet(out)
+    return ingest.read_latest_batch(spark, out)
 
 
 def latency_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +331,7 @@ def latency_alerts(spark: SparkSession, root: str) -> DataFrame:
 def upload_arrivals(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "upload-arrivals")
     ingest.run_until_caught_up(ingest.upload_arrivals(read_stream(spark, root, "log_files"), out, ckpt))
-    return spark.read.parquet(out)
+    return ingest.read_latest_batch(spark, out)
 
 
 def point_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
