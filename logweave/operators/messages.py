@@ -27,9 +27,23 @@ def decoded_messages(messages: DataFrame, keep=("source", "seq", "topic", "log_t
     return P.decode_payloads(distinct_rows(messages.select(*keep, "payload")))
 
 
+def decoded_rows(messages: DataFrame, keep=("source", "seq", "topic", "log_time", "publish_time")) -> DataFrame:
+    """Messages decoded where they are read, copies included.
+
+    For queries that keep a few values of each payload: decode here, select the values,
+    then de-duplicate (:func:`logweave.sources.tables.distinct_rows`) so that only the
+    selected values are shuffled, never the payloads.
+    """
+    return P.decode_payloads(messages.select(*keep, "payload"))
+
+
 def payload_validity(messages: DataFrame) -> DataFrame:
-    """Per topic: messages, and those whose payload is not exactly one JSON object."""
-    flagged = P.payload_validity_flag(distinct_rows(messages.select("source", "seq", "topic", "payload")))
+    """Per topic: messages, and those whose payload is not exactly one JSON object.
+
+    Copies of a message are verbatim, so validity is decided where the rows are read and
+    only the small flagged rows are shuffled for de-duplication, not the payloads.
+    """
+    flagged = distinct_rows(P.payload_validity_flag(messages.select("source", "seq", "topic", "payload")))
     return flagged.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~F.col("valid")).alias("invalid"),
@@ -269,7 +283,7 @@ def message_log_alignment(messages: DataFrame, log_files: DataFrame) -> DataFram
 
 def recording_summary(messages: DataFrame, log_files: DataFrame) -> DataFrame:
     """Per message recording: messages, topics, invalid payloads, time span, vehicle tag."""
-    flagged = P.payload_validity_flag(distinct_rows(messages.select("source", "seq", "topic", "log_time", "payload")))
+    flagged = distinct_rows(P.payload_validity_flag(messages.select("source", "seq", "topic", "log_time", "payload")))
     per = flagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("topic").alias("topics"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from logweave.functions import payload as P
 from logweave.functions.scan import consecutive_pairs, with_block
 from logweave.functions.times import NS_PER_SECOND, floor_div
-from logweave.operators.messages import decoded_messages
+from logweave.operators.messages import decoded_rows
 from logweave.session import materialize
-from logweave.sources.tables import path_vehicle
+from logweave.sources.tables import distinct_rows, path_vehicle
 
 # Mean Earth radius in metres (IUGG), used for great-circle distances.
 EARTH_RADIUS_M = 6_371_008.8
@@ -29,13 +29,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 def gps_fixes(messages: DataFrame) -> DataFrame:
     """Distinct usable position fixes: numeric latitude and longitude in range, and an
     ``ok`` flag that is not false."""
-    dec = decoded_messages(messages.where(F.col("topic") == "gps/fix"))
+    dec = decoded_rows(messages.where(F.col("topic") == "gps/fix"))
     ok = P.leaf("ok")
-    fixes = dec.select(
+    fixes = distinct_rows(dec.select(
         "source", "seq", "log_time",
         P.number_at("lat").alias("lat"), P.number_at("lon").alias("lon"),
         ((ok["kind"] == "bool") & ~ok["value_bool"]).alias("_off"),
-    )
+    ))
     return fixes.where(
         F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0) & ~F.coalesce("_off", F.lit(False))
     ).drop("_off")
@@ -59,10 +59,10 @@ def gps_track_length(messages: DataFrame) -> DataFrame:
 def battery_energy(messages: DataFrame) -> DataFrame:
     """Per recording: battery samples, energy drawn (trapezoid rule over power = voltage
     x current, in watt-hours) and peak power."""
-    dec = decoded_messages(messages.where(F.col("topic") == "battery/state"))
-    s = materialize(dec.select(
+    dec = decoded_rows(messages.where(F.col("topic") == "battery/state"))
+    s = materialize(distinct_rows(dec.select(
         "source", "seq", "log_time", (P.number_at("voltage") * P.number_at("current")).alias("p")
-    ).where(F.col("p").isNotNull()))
+    )).where(F.col("p").isNotNull()))
     pairs = consecutive_pairs(with_block(s, "log_time", TIME_SPAN), ["source"], ["log_time", "seq"], ["log_time", "p"])
     dt = (F.col("next_log_time") - F.col("prev_log_time")).cast("double") / F.lit(1e9)
     step = F.when(dt > 0, (F.col("prev_p") + F.col("next_p")) / 2 * dt).otherwise(F.lit(0.0))
@@ -75,9 +75,10 @@ def battery_energy(messages: DataFrame) -> DataFrame:
 def imu_vibration(messages: DataFrame) -> DataFrame:
     """Per recording and second: accelerometer samples, RMS of the magnitude about its
     mean, and the peak magnitude."""
-    dec = decoded_messages(messages.where(F.col("topic") == "imu/raw"))
+    dec = decoded_rows(messages.where(F.col("topic") == "imu/raw"))
     x, y, z = P.number_at("accel/x"), P.number_at("accel/y"), P.number_at("accel/z")
-    s = dec.select("source", "log_time", F.sqrt(x * x + y * y + z * z).alias("m")).where(F.col("m").isNotNull())
+    s = distinct_rows(dec.select("source", "seq", "log_time", F.sqrt(x * x + y * y + z * z).alias("m")))
+    s = s.where(F.col("m").isNotNull())
     s = s.withColumn("second", floor_div("log_time", NS_PER_SECOND))
     return s.groupBy("source", "second").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_pop("m").alias("rms"), F.max("m").alias("peak")

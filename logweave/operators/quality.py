@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
 from logweave.operators.flight import METADATA_TYPES, finite_time
-from logweave.operators.messages import decoded_messages
+from logweave.operators.messages import decoded_rows
 from logweave.session import checkpoint_root
 from logweave.sources.tables import distinct_rows
 
@@ -29,14 +29,14 @@ def failure_labels(log_files: DataFrame, log_messages: DataFrame, flight_records
     element that is itself an object or array, or a data byte outside 0..255; a flight log
     fails when a record that becomes a point has a NaN or infinite time.
     """
-    m = distinct_rows(log_messages.select("source", "seq", "topic", "log_time", "publish_time", "payload"))
-    non_object = m.select(
+    # Copies of a message cannot change a maximum, so nothing here is de-duplicated.
+    non_object = log_messages.select(
         "source",
         F.expr("try_parse_json(try_validate_utf8(CAST(payload AS STRING))) IS NOT NULL").alias("_json"),
         F.expr("try_cast(try_parse_json(try_validate_utf8(CAST(payload AS STRING))) AS MAP<STRING, VARIANT>) IS NULL")
         .alias("_not_obj"),
     ).groupBy("source").agg(F.max(F.col("_json") & F.col("_not_obj")).alias("non_object"))
-    dec = decoded_messages(log_messages).where("valid")
+    dec = decoded_rows(log_messages, keep=("source",)).where("valid")
     cells = dec.select("source", F.explode(F.filter("leaves", lambda x: x["kind"] != "array")).alias("x"))
     bad_cells = cells.groupBy("source").agg(
         F.max(
@@ -44,7 +44,7 @@ def failure_labels(log_files: DataFrame, log_messages: DataFrame, flight_records
             | (F.col("x.path").contains("data[") & (F.col("x.kind") == "int") & ~F.col("x.value_long").between(0, 255))
         ).alias("bad_cell")
     )
-    r = distinct_rows(flight_records.select("source", "seq", "measurement", "timestamp_s"))
+    r = flight_records.select("source", "measurement", "timestamp_s")
     bad_time = r.where(~F.col("measurement").isin(*METADATA_TYPES)).groupBy("source").agg(
         F.max(F.col("timestamp_s").isNotNull() & ~finite_time()).alias("bad_time")
     )
@@ -67,7 +67,7 @@ def recording_profiles(log_files: DataFrame, log_messages: DataFrame, flight_rec
         (F.col("format") == "bin").cast("double").alias("is_bin"),
         (F.col("format") == "parquet").cast("double").alias("is_parquet"),
     )
-    flagged = P.payload_validity_flag(distinct_rows(log_messages.select("source", "seq", "payload")))
+    flagged = distinct_rows(P.payload_validity_flag(log_messages.select("source", "seq", "payload")))
     msg = flagged.groupBy("source").agg(F.count(F.lit(1)).alias("m_rows"), F.count_if(~F.col("valid")).alias("m_bad"))
     copies = log_messages.groupBy("source").agg(F.count(F.lit(1)).alias("m_all")).unionByName(
         flight_records.groupBy("source").agg(F.count(F.lit(1)).alias("m_all"))

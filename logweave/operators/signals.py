@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from logweave.functions import payload as P
 from logweave.functions.scan import consecutive_pairs, prefix_scan, with_block
 from logweave.functions.times import NS_PER_SECOND, floor_div, ns_to_date
-from logweave.operators.messages import decoded_messages
+from logweave.operators.messages import decoded_rows
 from logweave.session import materialize
-from logweave.sources.tables import path_vehicle
+from logweave.sources.tables import distinct_rows, path_vehicle
 
 SEQ_SPAN = 1 << 16
 TIME_SPAN = 60_000_000_000
@@ -27,8 +27,11 @@ def is_byte(x: Column) -> Column:
 
 
 def _frames(messages: DataFrame, topic_filter: Column) -> DataFrame:
-    dec = decoded_messages(messages.where(topic_filter))
-    return dec.withColumn("data", P.array_at("data"))
+    """Distinct frames with ``valid`` and the ``data`` array (kind and integer value of
+    each element), decoded before de-duplication so payloads are never shuffled."""
+    dec = decoded_rows(messages.where(topic_filter), keep=("source", "seq", "topic", "log_time"))
+    data = F.transform(P.array_at("data"), lambda x: F.struct(x["kind"].alias("kind"), x["value_long"].alias("value_long")))
+    return distinct_rows(dec.select("source", "seq", "topic", "log_time", "valid", data.alias("data")))
 
 
 def can_frame_validity(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions import payload as P
-from logweave.operators.messages import decoded_messages
+from logweave.operators.messages import decoded_rows
 from logweave.session import ship_package
 from logweave.sources.tables import distinct_rows
 
@@ -39,13 +39,13 @@ def status_text_search(messages: DataFrame, term: str = "battery low") -> DataFr
     """Status messages whose text contains ``term`` after NFC normalisation and case
     folding on both sides (white space kept as it is)."""
     ship_package(messages.sparkSession)
-    dec = decoded_messages(messages.where(F.col("topic") == STATUS_TOPIC)).where("valid")
+    dec = decoded_rows(messages.where(F.col("topic") == STATUS_TOPIC)).where("valid")
     text, level = P.leaf("text"), P.leaf("level")
-    rows = dec.select(
+    rows = distinct_rows(dec.select(
         "source", "seq", "log_time",
         F.when(level["kind"] == "string", level["value_text"]).alias("level"),
         F.when(text["kind"] == "string", text["value_text"]).alias("text"),
-    ).where(F.col("text").isNotNull())
+    )).where(F.col("text").isNotNull())
     return rows.where(_contains_udf(term)(F.col("text")))
 
 
