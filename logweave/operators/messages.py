@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
 from logweave.session import checkpoint_root
-from logweave.sources.tables import distinct_rows
+from logweave.sources.tables import distinct_rows, spread
 
 ORDER = ("source", "log_time", "seq")
 # Widest schema whose type table is broadcast to the cells; wider ones are joined by a
@@ -34,7 +34,7 @@ def decoded_rows(messages: DataFrame, keep=("source", "seq", "topic", "log_time"
     then de-duplicate (:func:`logweave.sources.tables.distinct_rows`) so that only the
     selected values are shuffled, never the payloads.
     """
-    return P.decode_payloads(messages.select(*keep, "payload"))
+    return P.decode_payloads(spread(messages.select(*keep, "payload")))
 
 
 def payload_validity(messages: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def payload_validity(messages: DataFrame) -> DataFrame:
     Copies of a message are verbatim, so validity is decided where the rows are read and
     only the small flagged rows are shuffled for de-duplication, not the payloads.
     """
-    flagged = distinct_rows(P.payload_validity_flag(messages.select("source", "seq", "topic", "payload")))
+    flagged = distinct_rows(P.payload_validity_flag(spread(messages.select("source", "seq", "topic", "payload"))))
     return flagged.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~F.col("valid")).alias("invalid"),

@@ -143,3 +143,16 @@ def distinct_rows(df: DataFrame, keys=("source", "seq")) -> DataFrame:
 def path_vehicle(source_col) -> "F.Column":
     """The vehicle named by a recording's path, ``fleet/<vehicle>/...``."""
     return F.nullif(F.regexp_extract(source_col, r"fleet/([^/]*)", 1), F.lit(""))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one part per core.
+
+    A large table is read in many more parts than there are cores, and is returned as it
+    is. A small one, read from a few Parquet row groups, is spread round-robin first, so
+    that expensive per-row work (payload decoding) still uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
