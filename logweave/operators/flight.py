@@ -33,8 +33,12 @@ def finite_time(col: str = "timestamp_s") -> Column:
 
 def seconds_to_nanos(col: str = "timestamp_s") -> Column:
     """Seconds as a double times 1e9, truncated toward zero (the double product is kept,
-    so 2024 epoch values land on a 256 ns grid exactly as a double computes them)."""
-    return (F.col(col) * F.lit(1e9)).cast("long")
+    so 2024 epoch values land on a 256 ns grid exactly as a double computes them).
+
+    A time beyond the range of 64-bit nanoseconds (centuries away) gives null instead of
+    failing the job; such a record cannot become a point.
+    """
+    return F.expr(f"try_cast(`{col}` * 1e9 AS BIGINT)")
 
 
 def timed_records(records: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def timed_records(records: DataFrame) -> DataFrame:
     The result feeds several scans, so it is materialised once in the checkpoint folder.
     """
     r = records.where(~F.col("measurement").isin(*METADATA_TYPES)).where(finite_time())
-    return materialize(distinct_rows(r).withColumn("t", seconds_to_nanos()))
+    return materialize(distinct_rows(r).withColumn("t", seconds_to_nanos()).where(F.col("t").isNotNull()))
 
 
 def unique_times(records: DataFrame, span: int = SEQ_SPAN) -> DataFrame:
