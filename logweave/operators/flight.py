@@ -156,6 +156,7 @@ def flight_point_counts(records: DataFrame) -> DataFrame:
     """Points per message type, largest first (ties by first appearance), plus the total."""
     kept = distinct_rows(records.select("source", "seq", "measurement", "timestamp_s"))
     kept = kept.where(~F.col("measurement").isin(*METADATA_TYPES)).where(finite_time())
+    kept = kept.where(seconds_to_nanos().isNotNull())
     per = kept.groupBy("measurement").agg(
         F.count(F.lit(1)).alias("points"), F.min(F.struct("source", "seq")).alias("_first")
     )
