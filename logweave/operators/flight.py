@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.scan import prefix_scan, with_block
+from logweave.functions.scan import BLOCK, prefix_scan, with_block
 from logweave.operators.messages import tag_vehicle
 from logweave.session import materialize
 from logweave.sources.tables import distinct_rows
@@ -54,15 +54,30 @@ def unique_times(records: DataFrame, span: int = SEQ_SPAN) -> DataFrame:
     """Add ``unique_time``: per file and type in ``seq`` order, ``u = max(t, u_prev + 1)``.
 
     With ``i`` the row's index in its series, ``u_i - i = max(t_i - i, u_{i-1} - (i-1))``,
-    a running maximum, so ``u_i = i + max_{j<=i}(t_j - j)``. Both the index and the
-    maximum are blocked prefix scans, so one long log is spread over many tasks.
+    a running maximum, so ``u_i = i + max_{j<=i}(t_j - j)``. The series is cut into
+    blocks of ``span`` seq values; one window pass per block gives each row its rank ``r``
+    in the block and the block's running maximum of ``t - r``; a small table of per-block
+    counts and maxima gives each block its offset ``o`` (rows before it) and the maximum
+    ``P`` of ``t - i`` before it. Then ``u = r + max(P + o, running max)``: one shuffle of
+    the records, whatever the length of a log.
     """
-    group = ["source", "measurement"]
-    blocked = with_block(records, "seq", span)
-    counted = prefix_scan(blocked, group, ["seq"], F.lit(1).cast("long"), "_n", op="sum")
-    counted = counted.withColumn("_i", F.col("_n") - 1)
-    high = prefix_scan(counted, group, ["seq"], F.col("t") - F.col("_i"), "_hi", op="max")
-    return high.withColumn("unique_time", F.col("_i") + F.col("_hi")).drop("_n", "_i", "_hi", "_block")
+    key = "_series"
+    staged = records.withColumn(key, F.struct("source", "measurement"))
+    staged = with_block(staged, "seq", span)
+    in_block = Window.partitionBy(key, BLOCK).orderBy("seq")
+    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_r", F.row_number().over(in_block) - 1)
+    staged = staged.withColumn("_m", F.max(F.col("t") - F.col("_r")).over(running))
+    blocks = staged.groupBy(key, BLOCK).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.max(F.col("t") - F.col("_r")).alias("_bm")
+    )
+    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_o", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long"))
+    # The largest t - i of a block is its largest t - r less its offset.
+    blocks = blocks.withColumn("_p", F.max(F.col("_bm") - F.col("_o")).over(before))
+    joined = staged.join(blocks.select(key, BLOCK, "_o", "_p"), [key, BLOCK])
+    carried = F.when(F.col("_p").isNull(), F.col("_m")).otherwise(F.greatest(F.col("_p") + F.col("_o"), F.col("_m")))
+    return joined.withColumn("unique_time", F.col("_r") + carried).drop(key, BLOCK, "_r", "_m", "_o", "_p")
 
 
 def monotonic_time(records: DataFrame) -> DataFrame:
