@@ -58,8 +58,12 @@ def can_signal_decode(messages: DataFrame, layouts: DataFrame) -> DataFrame:
     lay = layouts.select("topic", "signal", "byte_offset", "byte_width", "byte_order", "signed", "scale", "bias", "unit")
     topics = layouts.select("topic").distinct()
     if lay.count() <= MAX_BROADCAST_SIGNALS:
-        lay, topics = F.broadcast(lay), F.broadcast(topics)
-    frames = _frames(messages.join(topics, "topic", "left_semi"), F.lit(True))
+        lay = F.broadcast(lay)
+        # A bounded list of channels becomes a literal filter that reaches the scan.
+        names = [r.topic for r in topics.collect()]
+        frames = _frames(messages, F.col("topic").isin(names))
+    else:
+        frames = _frames(messages.join(topics, "topic", "left_semi"), F.lit(True))
     frames = frames.where(F.col("valid") & F.col("data").isNotNull()).select("source", "seq", "log_time", "topic", "data")
     j = frames.join(lay, "topic")
     taken = F.slice("data", F.col("byte_offset") + 1, F.col("byte_width"))
