@@ -192,9 +192,11 @@ def converted_cells(messages: DataFrame, types: DataFrame | None = None) -> tupl
     cells = P.explode_cells(decoded.where("valid"))
     if types is None:
         types = first_value_types(cells)
-    types = types.select("column", "data_type").checkpoint(eager=True)
-    if types.count() <= MAX_BROADCAST_COLUMNS:
-        types = F.broadcast(types)
+    types = types.select("column", "data_type")
+    # One bounded look at the type table decides how it meets the cells.
+    head = types.limit(MAX_BROADCAST_COLUMNS + 1).collect()
+    if len(head) <= MAX_BROADCAST_COLUMNS:
+        types = F.broadcast(messages.sparkSession.createDataFrame(head, "column string, data_type string"))
     return type_cells(cells, types), decoded
 
 
