@@ -24,7 +24,7 @@ VALUE_COLS = ("value_long", "value_double", "value_bool", "value_text")
 
 def decoded_messages(messages: DataFrame, keep=("source", "seq", "topic", "log_time", "publish_time")) -> DataFrame:
     """Distinct messages with ``valid`` and ``leaves`` in place of the payload."""
-    return P.decode_payloads(distinct_rows(messages.select(*keep, "payload")))
+    return P.decode_payloads(distinct_rows(messages.select(*keep, "payload"), fixed_parts=True))
 
 
 def decoded_rows(messages: DataFrame, keep=("source", "seq", "topic", "log_time", "publish_time")) -> DataFrame:

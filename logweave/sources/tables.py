@@ -127,17 +127,21 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
-def distinct_rows(df: DataFrame, keys=("source", "seq")) -> DataFrame:
+def distinct_rows(df: DataFrame, keys=("source", "seq"), fixed_parts: bool = False) -> DataFrame:
     """Drop verbatim copies of rows, which share their identifying key.
 
-    Rows are hash-partitioned on the key into ``spark.sql.shuffle.partitions`` parts and
-    deduplicated within each part; the aggregation reuses that partitioning, and unused
-    columns are pruned before anything moves. The part count is fixed rather than left to
-    adaptive coalescing because per-message decoding usually follows, and its cost
-    depends on rows, not bytes.
+    By default an aggregation: copies that sit in the same input part (a recording
+    delivered twice usually does) meet map-side before the shuffle, unused columns are
+    pruned before anything moves, and adaptive execution sizes the output parts.
+
+    With ``fixed_parts`` the rows are hash-partitioned on the key into
+    ``spark.sql.shuffle.partitions`` parts first, which adaptive execution leaves as they
+    are; use it when expensive per-row work follows, whose cost depends on rows, not bytes.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *keys).dropDuplicates(list(keys))
+    if fixed_parts:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(parts, *keys)
+    return df.dropDuplicates(list(keys))
 
 
 def path_vehicle(source_col) -> "F.Column":
