@@ -66,14 +66,6 @@ def prefix_scan(
     )
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``right`` (whose key columns are named ``_k_<key>``) on keys that may be null;
-    a null key matches a null key. The ``_k_`` columns are dropped."""
-    cond = [left[k].eqNullSafe(right[f"_k_{k}"]) for k in keys]
-    joined = left.join(right, on=cond, how=how)
-    return joined.drop(*[f"_k_{k}" for k in keys])
-
-
 def consecutive_pairs(
     df: DataFrame,
     group: Sequence[str],
