@@ -369,3 +369,12 @@ SELECT measurement, field, count(*) AS n, count(*) FILTER (WHERE isnan(x) OR isi
        avg(x) FILTER (WHERE NOT isnan(x) AND NOT isinf(x)) AS mean_value
 FROM n GROUP BY ALL
 """
+
+DESCRIBE_MEASUREMENTS_SQL = "WITH loaded AS (" + FLIGHT_LOG_LOAD_SQL + """)
+SELECT DISTINCT measurement, 'time' AS "column", 'time' AS role, 'bigint' AS data_type FROM loaded
+UNION
+SELECT DISTINCT measurement, 'vehicle', 'tag', 'string' FROM loaded WHERE vehicle IS NOT NULL
+UNION
+SELECT DISTINCT measurement, field, 'field',
+       CASE kind WHEN 'float' THEN 'double' WHEN 'int' THEN 'bigint' ELSE 'string' END FROM loaded
+"""

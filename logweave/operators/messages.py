@@ -360,3 +360,20 @@ SELECT coalesce(c.source, m.source) AS source, coalesce(c.topic, m.topic) AS top
        CASE WHEN c.summary IS NOT NULL THEN c.summary = coalesce(m.scanned, 0) END AS matches
 FROM c FULL OUTER JOIN m ON c.source = m.source AND c.topic = m.topic
 """
+
+CHANNEL_MESSAGE_COUNTS_SQL = """
+WITH files AS (SELECT DISTINCT ON (source) source, has_summary FROM log_files WHERE format = 'mcap'),
+ch AS (SELECT DISTINCT ON (source, channel_id) * FROM log_channels),
+summ AS (SELECT ch.topic, coalesce(sum(ch.message_count), 0) AS n FROM ch JOIN files f ON ch.source = f.source
+         WHERE f.has_summary GROUP BY ch.source, ch.topic),
+scan AS (SELECT m.topic, count(*) AS n
+         FROM (SELECT DISTINCT ON (source, seq) source, seq, topic FROM log_messages) m
+         JOIN files f ON m.source = f.source WHERE NOT coalesce(f.has_summary, false) GROUP BY m.source, m.topic),
+topics AS (SELECT topic FROM ch UNION SELECT topic FROM log_messages),
+per AS (SELECT t.topic, CAST(coalesce((SELECT sum(n) FROM summ WHERE summ.topic = t.topic), 0)
+                             + coalesce((SELECT sum(n) FROM scan WHERE scan.topic = t.topic), 0) AS BIGINT) AS messages
+        FROM topics t)
+SELECT topic, messages FROM per
+UNION ALL
+SELECT NULL, CAST(coalesce(sum(messages), 0) AS BIGINT) FROM per
+"""
