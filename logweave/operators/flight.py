@@ -378,3 +378,34 @@ UNION
 SELECT DISTINCT measurement, field, 'field',
        CASE kind WHEN 'float' THEN 'double' WHEN 'int' THEN 'bigint' ELSE 'string' END FROM loaded
 """
+
+PARAMETER_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (source, seq) * FROM flight_records WHERE measurement = 'PARM'),
+f AS (SELECT source, seq,
+             list_filter(fields, lambda x: x.name = 'Name' AND x.kind = 'string')[-1].text AS name,
+             list_filter(fields, lambda x: x.name = 'Value' AND x.kind IN ('float', 'int'))[-1] AS v FROM r),
+p AS (SELECT source, seq, name, coalesce(v.num, CAST(v.whole AS DOUBLE)) AS value FROM f),
+q AS (SELECT *, lag(value) OVER (PARTITION BY source, name ORDER BY seq) AS prev FROM p
+      WHERE name IS NOT NULL AND value IS NOT NULL)
+SELECT source, name, count(*) AS settings, arg_min(value, seq) AS first_value, arg_max(value, seq) AS last_value,
+       count(*) FILTER (WHERE prev IS NOT NULL AND (prev <> value OR isnan(prev) OR isnan(value))) AS changes
+FROM q GROUP BY ALL
+"""
+
+FLIGHT_MODE_SEGMENTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (source, seq) * FROM flight_records),
+fin AS (SELECT source, max(timestamp_s) AS last_s FROM r
+        WHERE timestamp_s IS NOT NULL AND NOT isnan(timestamp_s) AND NOT isinf(timestamp_s) GROUP BY source),
+m AS (SELECT source, seq, CAST(trunc(timestamp_s * 1e9) AS BIGINT) AS t,
+             list_filter(fields, lambda x: x.name = 'Mode' AND x.kind = 'int')[-1].whole AS mode
+      FROM r WHERE measurement = 'MODE' AND timestamp_s IS NOT NULL AND NOT isnan(timestamp_s) AND NOT isinf(timestamp_s)),
+s AS (SELECT *, CASE WHEN lag(mode) OVER (PARTITION BY source ORDER BY seq) IS DISTINCT FROM mode THEN 1 ELSE 0 END AS new
+      FROM m WHERE mode IS NOT NULL),
+g AS (SELECT *, sum(new) OVER (PARTITION BY source ORDER BY seq) - 1 AS idx FROM s),
+seg AS (SELECT source, idx, arg_min(mode, seq) AS mode, arg_min(t, seq) AS start_ns, count(*) AS records
+        FROM g GROUP BY source, idx)
+SELECT seg.source, CAST(idx AS INTEGER) AS "index", mode, start_ns,
+       coalesce(lead(start_ns) OVER (PARTITION BY seg.source ORDER BY idx), CAST(trunc(fin.last_s * 1e9) AS BIGINT)) AS end_ns,
+       records
+FROM seg LEFT JOIN fin ON seg.source = fin.source
+"""
