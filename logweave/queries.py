@@ -317,36 +317,42 @@ def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def topic_minute_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the message log once through the minute counter and return the final counts."""
     out, ckpt = _stream_dirs(spark, "topic-minute-counts")
     ingest.run_until_caught_up(ingest.topic_minute_counts(read_stream(spark, root, "log_messages"), out, ckpt))
     return ingest.read_latest_batch(spark, out)
 
 
 def latency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the message log once through the latency alerter and return every alert."""
     out, ckpt = _stream_dirs(spark, "latency-alerts")
     ingest.run_until_caught_up(ingest.latency_alerts(read_stream(spark, root, "log_messages"), out, ckpt))
     return spark.read.schema(ingest.LATENCY_ALERT_SCHEMA).parquet(out)
 
 
 def upload_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the catalogue once and return the final per-vehicle, per-format totals."""
     out, ckpt = _stream_dirs(spark, "upload-arrivals")
     ingest.run_until_caught_up(ingest.upload_arrivals(read_stream(spark, root, "log_files"), out, ckpt))
     return ingest.read_latest_batch(spark, out)
 
 
 def point_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the write batches into a store and return the stored points."""
     out, ckpt = _stream_dirs(spark, "point-stream-upsert")
     ingest.run_until_caught_up(ingest.point_stream_upsert(read_stream(spark, root, "point_writes"), out, ckpt))
     return ingest.read_point_store(spark, out)
 
 
 def frame_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sparse wide frames into a measurement and return its merged rows."""
     out, ckpt = _stream_dirs(spark, "frame-stream-merge")
     ingest.run_until_caught_up(ingest.frame_stream_merge(read_stream(spark, root, "sensor_frames"), out, ckpt))
     return ingest.read_frame_store(spark, out, Tables(spark, root).log_files)
 
 
 def flight_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flight records into the per-type store and return the stored points."""
     out, ckpt = _stream_dirs(spark, "flight-stream-ingest")
     ingest.run_until_caught_up(ingest.flight_stream_ingest(read_stream(spark, root, "flight_records"), out, ckpt))
     return ingest.read_flight_store(spark, out, Tables(spark, root).log_files)
