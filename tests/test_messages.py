@@ -171,3 +171,27 @@ def test_latency_quantiles_are_true_values_near_their_rank(spark, sample):
             target = m.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(lat) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_sensor_quantiles_are_true_readings_near_their_rank(spark, sample):
+    import math as m
+    import re
+
+    folder, msgs = sample
+    by_topic = {}
+    for r, valid, cells in msgs:
+        if not valid or not re.fullmatch(r"sensor/sensor[0-9]+", r.topic):
+            continue
+        for c in cells:
+            if c[0] == f"{r.topic}/value_raw" and c[1] in ("int", "float") and m.isfinite(c[3]):
+                by_topic.setdefault(r.topic, []).append(c[3])
+    rows = queries.sensor_value_quantiles(spark, folder).collect()
+    assert {r.topic for r in rows} == set(by_topic)
+    for row in rows:
+        vals = sorted(by_topic[row.topic])
+        n = len(vals)
+        assert row.readings == n
+        for q, v in ((0.01, row.p01), (0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.99, row.p99)):
+            target = m.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
