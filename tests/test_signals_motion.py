@@ -170,3 +170,21 @@ def test_status_search_ignores_the_case_of_the_term(spark, folder):
     a = {(r.source, r.seq) for r in text.status_text_search(msgs, "LOW").collect()}
     b = {(r.source, r.seq) for r in text.status_text_search(msgs, "low").collect()}
     assert a == b and len(a) > 0
+
+
+def test_can_frame_validity(spark, folder):
+    want = {}
+    for r, valid, leaves in decoded(spark, folder, lambda t: t.startswith("can/")):
+        data = data_array(leaves) if valid else None
+        frames, bad_len, bad_byte, undecodable = want.get((r.source, r.topic), (0, 0, 0, 0))
+        frames += 1
+        if data is None:
+            undecodable += 1
+        elif len(data) != 8:
+            bad_len += 1
+        elif not all(is_byte(x) for x in data):
+            bad_byte += 1
+        want[(r.source, r.topic)] = (frames, bad_len, bad_byte, undecodable)
+    got = {(x.source, x.topic): (x.frames, x.bad_length, x.bad_byte, x.undecodable)
+           for x in queries.can_frame_validity(spark, folder).collect()}
+    assert got == want
