@@ -188,3 +188,28 @@ def test_can_frame_validity(spark, folder):
     got = {(x.source, x.topic): (x.frames, x.bad_length, x.bad_byte, x.undecodable)
            for x in queries.can_frame_validity(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("limit,min_ns", [(80.0, 5e9), (45.0, 1e8)])
+def test_overheat_episodes_from_decoded_values(spark, folder, limit, min_ns):
+    from logweave.operators import signals
+    from logweave.sources.tables import read_table
+
+    msgs, layouts = read_table(spark, folder, "log_messages"), read_table(spark, folder, "signal_layouts")
+    values = {}
+    for r in signals.can_signal_decode(msgs, layouts).where("signal = 'coolant_temp' AND value IS NOT NULL").collect():
+        values.setdefault(r.source, []).append((r.log_time, r.seq, r.value))
+    want = set()
+    for source, items in values.items():
+        items.sort()
+        run = []
+        for item in items + [(None, None, None)]:
+            if item[2] is not None and item[2] > limit:
+                run.append(item)
+                continue
+            if run and run[-1][0] - run[0][0] >= min_ns:
+                want.add((source, run[0][0], run[-1][0], len(run), max(v for _, _, v in run)))
+            run = []
+    got = {(x.source, x.start_ns, x.end_ns, x.samples, x.peak)
+           for x in signals.engine_overheat_episodes(msgs, layouts, limit, min_ns).collect()}
+    assert got == want
