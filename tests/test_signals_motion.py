@@ -213,3 +213,25 @@ def test_overheat_episodes_from_decoded_values(spark, folder, limit, min_ns):
     got = {(x.source, x.start_ns, x.end_ns, x.samples, x.peak)
            for x in signals.engine_overheat_episodes(msgs, layouts, limit, min_ns).collect()}
     assert got == want
+
+
+def test_downsample_and_serial_rates_from_frame_level_results(spark, folder):
+    decoded_values = queries.can_signal_decode(spark, folder).where("value IS NOT NULL").collect()
+    buckets = {}
+    for r in decoded_values:
+        buckets.setdefault((r.source, r.signal, r.log_time // 1_000_000_000), []).append(r.value)
+    want = {k: (len(v), min(v), max(v), round(sum(v) / len(v), 9)) for k, v in buckets.items()}
+    got = {(x.source, x.signal, x.second): (x.n, x.min_value, x.max_value, round(x.avg_value, 9))
+           for x in queries.signal_downsample(spark, folder).collect()}
+    assert got == want
+
+    import datetime
+
+    rates = {}
+    for r in queries.serial_checksum_check(spark, folder).where("ok IS NOT NULL").collect():
+        vehicle = r.source.split("fleet/", 1)[1].split("/", 1)[0] if "fleet/" in r.source else None
+        day = datetime.date(1970, 1, 1) + datetime.timedelta(days=r.log_time // 86_400_000_000_000)
+        frames, bad = rates.get((vehicle, day), (0, 0))
+        rates[(vehicle, day)] = (frames + 1, bad + (not r.ok))
+    got = {(x.vehicle, x.day): (x.frames, x.bad) for x in queries.serial_error_rates(spark, folder).collect()}
+    assert got == rates
