@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from logweave.llm import mixing, quality_rules
 from logweave.llm.bpe import TextCodec
 from logweave.llm.near_duplicates import near_duplicates
+from logweave.llm.nearest import nearest_vectors
+from logweave.llm.repeated_passages import remove_repeats
+from logweave.llm.rule_ensemble import fit_rules, text_features
 from logweave.llm.sharding import number_rows, shard_of
+from logweave.llm.token_files import read_token_files, write_token_files
 from logweave.llm.words import word_count
+from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -77,3 +82,38 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document; one document of each group is kept."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document an earlier document already has, and a hash of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files, read them back, and show each one's place and a
+    checksum of its tokens."""
+    path = fresh_dir(spark, "tokens")
+    write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_file())
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, in steps of 1/256."""
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
+    vectors = read_table(spark, sf_dir, "embeddings").where(F.forall("embedding", finite)).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")
+    )
+    return nearest_vectors(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with rules learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    rules = fit_rules(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = text_features(docs).select("row.doc_id", rules.score().alias("score"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
