@@ -109,5 +109,9 @@ def failed(rules: Sequence[tuple[str, str, float]]) -> Column:
 
 
 def good_documents(df: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose text passes all rules, unchanged."""
-    return with_statistics(df, text).where(~failed(RULES)).select("row.*")
+    """The rows of ``df`` whose text passes all rules, unchanged.
+
+    A plain filter would be pushed below the projection, and each rule would count anew.
+    """
+    passed = F.when(~failed(RULES), F.array("row"))
+    return with_statistics(df, text).select(F.explode(passed).alias("row")).select("row.*")
