@@ -20,6 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "logweave", **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files go once no DataFrame refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming de-duplication keeps a key per message; RocksDB keeps that state on
         # disk rather than on the executor heap.
         .config(
@@ -54,9 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[int] = set()
@@ -66,8 +66,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers, once per context.
 
     Python functions that run inside tasks are pickled by reference to their module, so
-    the workers must be able to import ``logweave``. The package is zipped into a fresh
-    folder under the checkpoint root and handed to ``addPyFile``, which distributes it.
+    the workers must be able to import ``logweave``. The package is zipped into a temporary
+    folder of the driver and handed to ``addPyFile``, which sends it to every executor.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
@@ -76,9 +76,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "package")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "logweave.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="logweave-package-"), "logweave.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
