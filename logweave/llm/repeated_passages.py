@@ -6,11 +6,15 @@ in the other. A name is a hash of its parts, so a round gives equal words equal
 documents without moving any text. What happens to a symbol depends on its near neighbours
 only; hence equal passages get equal symbols, except at their borders.
 
-Every window of ``WINDOW_WORDS`` words chooses one symbol whose name depends on nothing
-outside the window: its anchor. Equal windows have equal anchors. So documents are posted
-under their anchors, far fewer than windows, and only windows with an anchor that two
-documents share are compared in full. A window without such a symbol, as inside a long run,
-is its own anchor.
+Every window of ``WINDOW_WORDS`` words chooses two neighbouring symbols whose names depend on
+nothing outside the window: its anchor. Equal windows have equal anchors. So documents are
+posted under their anchors, far fewer than windows, and only windows with an anchor that two
+documents share are compared in full. A window without such symbols, as inside a long run, is
+its own anchor.
+
+Both the anchors and the windows of a passage that very many documents share are first
+compared within slices of a few hundred documents. Only the smallest document of a slice goes
+on to meet those of other slices, so no task receives all of them.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.joins import broadcast_if_small
 from logweave.llm.words import WORD, mix, word_hashes
-from logweave.session import materialize, ship_package
+from logweave.session import ship_package
 
 WINDOW_WORDS = 13
 ROUNDS = 2
@@ -82,44 +86,73 @@ def anchors(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarra
         names, of, near = _pairs(names, of, near, k)
     low = np.searchsorted(near[0], starts, side="left")
     high = np.searchsorted(near[1], starts + size - 1, side="right")
-    rank, best = mix(names), np.full(len(starts), np.iinfo(np.uint64).max)
+    # Two symbols tell passages apart better than one; a lone symbol stands for itself.
+    rank = np.append(mix(names[:-1] * np.uint64(_FIRST) + names[1:] * np.uint64(_SECOND) + np.uint64(ROUNDS)), names[-1])
+    high = np.maximum(high - 1, low)
+    best = np.full(len(starts), np.iinfo(np.uint64).max)
     for k in range(int((high - low).max(initial=0))):
         at = low + k
         best = np.minimum(best, np.where(at < high, rank[np.minimum(at, len(rank) - 1)], best))
     return starts, np.where(low < high, best, windows), windows
 
 
+def _first_of_slice(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For equal values within a slice: whether a row's id is the smallest, and whether
+    another id has the value too."""
+    order = np.lexsort((ids, values))
+    v, i = values[order], ids[order]
+    start = np.flatnonzero(np.concatenate([[True], v[1:] != v[:-1]])) if len(v) else np.zeros(0, dtype=int)
+    length = np.diff(np.append(start, len(v)))
+    least, most = np.repeat(i[start], length), np.repeat(i[start + length - 1], length)
+    first, shared = np.empty((2, len(v)), dtype=bool)
+    first[order], shared[order] = i == least, least < most
+    return first, shared
+
+
+def _meeting_place(values: np.ndarray, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Rows that are settled within their slice go anywhere, the others to their value."""
+    return np.where(first, values, values ^ (ids.astype(np.uint64) << np.uint64(20))).view(np.int64)
+
+
 def _posted(size: int):
     """A row per text and distinct anchor."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys = batch.column(0).to_numpy()
             for at, words, counts in word_hashes(batch.column(1)):
                 starts, chosen, _ = anchors(words, counts, size)
-                text = np.repeat(np.arange(len(counts)), counts)[starts]
-                _, first = np.unique(chosen + text.astype(np.uint64) * np.uint64(_FIRST), return_index=True)
-                ids = batch.column(0).slice(at, len(counts)).take(pa.array(text[first]))
-                yield pa.RecordBatch.from_arrays([pa.array(chosen[first].view(np.int64)), ids], names=["anchor", "id"])
+                ids = np.repeat(keys[at: at + len(counts)], counts)[starts]
+                _, one = np.unique(chosen + ids.astype(np.uint64) * np.uint64(_FIRST), return_index=True)
+                chosen, ids = chosen[one], ids[one]
+                first, shared = _first_of_slice(chosen, ids)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_meeting_place(chosen, ids, first)), pa.array(ids), pa.array(first), pa.array(shared)],
+                    names=["place", "id", "first", "shared"],
+                )
 
     return post
 
 
 def _compared(size: int):
-    """Per text, the hashes and starts of its windows whose anchor is in the text's list."""
+    """A row per window whose anchor is in its text's list."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys = batch.column(0).to_numpy()
             for at, words, counts in word_hashes(batch.column(1)):
                 starts, chosen, windows = anchors(words, counts, size)
                 begin = np.concatenate([[0], np.cumsum(counts)])
                 bounds = np.searchsorted(starts, begin)
-                hashes, places = [], []
-                for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    shared = batch.column(2)[at + i].values.to_numpy().view(np.uint64)
-                    found = a + np.flatnonzero(np.isin(chosen[a:b], shared))
-                    hashes.append(windows[found].view(np.int64))
-                    places.append((starts[found] - begin[i]).astype(np.int32))
+                found = np.concatenate([
+                    a + np.flatnonzero(np.isin(chosen[a:b], batch.column(2)[at + i].values.to_numpy().view(np.uint64)))
+                    for i, (a, b) in enumerate(zip(bounds, bounds[1:]))
+                ]).astype(np.int64)
+                text = np.searchsorted(begin, starts[found], side="right") - 1
+                ids, windows = keys[at + text], windows[found]
+                first, _ = _first_of_slice(windows, ids)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, len(counts)), pa.array(hashes, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
-                ], names=["id", "windows", "places"])
+                    pa.array(_meeting_place(windows, ids, first)), pa.array(ids), pa.array(first),
+                    pa.array((starts[found] - begin[text]).astype(np.int32)),
+                ], names=["place", "id", "first", "at"])
 
     return compare
 
@@ -133,18 +166,15 @@ def _copies(texts: DataFrame) -> DataFrame:
 
 def _repeated_ranges(texts: DataFrame, size: int) -> DataFrame:
     """Of each text, the ranges of words covered by windows that a smaller id has too."""
-    postings = texts.mapInArrow(_posted(size), "anchor long, id long")
-    shared = postings.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    lists = postings.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    compared = materialize(
-        texts.join(lists, "id").select("id", "text", "anchors")
-        .mapInArrow(_compared(size), "id long, windows array<long>, places array<int>")
+    met = Window.partitionBy("place")
+    postings = texts.mapInArrow(_posted(size), "place long, id long, first boolean, shared boolean")
+    shared = postings.withColumn("others", F.min("id").over(met) < F.max("id").over(met)).where("shared OR others")
+    anchor = F.when(F.col("first"), F.col("place")).otherwise(F.col("place").bitwiseXOR(F.shiftleft("id", 20)))
+    lists = shared.groupBy("id").agg(F.collect_list(anchor).alias("anchors"))
+    windows = texts.join(lists, "id").select("id", "text", "anchors").mapInArrow(
+        _compared(size), "place long, id long, first boolean, at int"
     )
-    first = compared.select("id", F.explode("windows").alias("window")).groupBy("window").agg(
-        F.min("id").alias("first"), F.max("id").alias("last")
-    ).where("first < last")
-    windows = compared.select("id", F.explode(F.arrays_zip("windows", "places")).alias("w")).select("id", "w.windows", "w.places")
-    repeated = windows.join(first, F.col("windows") == F.col("window")).where("id > first").select("id", F.col("places").alias("at"))
+    repeated = windows.withColumn("least", F.min("id").over(met)).where("NOT first OR id > least").select("id", "at")
     in_order = Window.partitionBy("id").orderBy("at")
     parted = repeated.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(in_order) > size, F.lit(True)).cast("int"))
     numbered = parted.withColumn("range", F.sum("new").over(in_order))
