@@ -77,6 +77,13 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, shingles in zip(batch.column(0), batch.column(1)):
+            shingles = np.frombuffer(shingles.as_buffer(), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), i.as_py())), pa.array(shingles)], names=["id", "shingle"])
+
+
 def _similar(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +130,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     labels = connected_components(links)
     links = links.union(confirmed(_apart(to_head, labels)))
     labels = connected_components(links)
-    links = links.union(confirmed(_pairs_apart(posted, labels)))
+    links = links.union(confirmed(_pairs_apart(posted, labels, _sizes(sets), signatures, percent)))
     labels = connected_components(links)
 
     found = signed.join(classes, ["high", "low"], "left").join(labels.withColumnRenamed("id", "head"), "head", "left")
@@ -138,18 +145,22 @@ def _postings(heads: DataFrame) -> DataFrame:
     """Documents under their rarest shared signature values, with the ``list_head`` of each.
 
     A value that no other document has is the rarest of all; it uses up one place of the
-    prefix and needs no list. The head of a list is random, so that a group's documents meet
-    different heads in different lists.
+    prefix and needs no list. The head of a list is its most central document, the one whose
+    values have the longest lists: of a text and its edited copies, that is the text itself,
+    to which all copies are closest.
     """
     postings = heads.select("id", F.explode("signature").alias("value"))
-    lists = postings.groupBy("value").agg(
-        F.count("*").alias("length"), F.min_by("id", F.xxhash64("value", "id")).alias("list_head")
-    ).where("length > 1")
-    rarest = Window.partitionBy("id").orderBy("length", "value")
-    shared = postings.join(lists, "value").withColumn("rank", F.row_number().over(rarest)).withColumn(
-        "shared", F.count("*").over(Window.partitionBy("id"))
+    lists = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
+    of_document = Window.partitionBy("id")
+    shared = postings.join(lists, "value").select(
+        "id", "value",
+        F.row_number().over(of_document.orderBy("length", "value")).alias("rank"),
+        F.count("*").over(of_document).alias("shared"),
+        F.sum("length").over(of_document).alias("central"),
     )
-    return shared.where(F.col("rank") <= F.col("shared") - MATCHES + 1).select("id", "value", "list_head")
+    posted = materialize(shared.where(F.col("rank") <= F.col("shared") - MATCHES + 1).select("id", "value", "central"))
+    list_heads = posted.groupBy("value").agg(F.max_by("id", F.struct("central", "id")).alias("list_head"))
+    return posted.join(list_heads, "value").select("id", "value", "list_head")
 
 
 def _with_columns_of(pairs: DataFrame, records: DataFrame, column: str) -> DataFrame:
@@ -168,10 +179,29 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
 
 
-def _pairs_apart(posted: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of documents that share a list and are not yet connected."""
-    labelled = posted.join(_label(labels, "id"), "id", "left").select("id", "value", F.coalesce("label_id", "id").alias("label"))
+def _sizes(sets: DataFrame) -> DataFrame:
+    """Of each set, its size and how many of its shingles any other set has."""
+    owners = sets.mapInArrow(_single_shingles, "id long, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    alone = owners.where("id = last").groupBy("id").agg(F.count("*").alias("alone"))
+    sizes = sets.select("id", (F.octet_length("shingles") / 8).cast("long").alias("n"))
+    return sizes.join(alone, "id", "left").select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
+def _pairs_apart(posted: DataFrame, labels: DataFrame, sizes: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents that share a list, are not yet connected, and have enough
+    shingles in common with any others to reach the similarity. In a large group of texts
+    that were each edited in several places, few have."""
+    labelled = posted.join(_label(labels, "id"), "id", "left").join(sizes, "id").where(100 * F.col("common") >= percent * F.col("n")).select(
+        "id", "value", "n", "common", F.coalesce("label_id", "id").alias("label")
+    )
     mixed = labelled.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rows = materialize(labelled.join(mixed.select("value"), "value", "left_semi"))
-    other = rows.select(F.col("id").alias("b"), "value", F.col("label").alias("other"))
-    return rows.join(other, "value").where("label < other").select(F.col("id").alias("a"), "b").distinct()
+    rows = labelled.join(mixed.select("value"), "value", "left_semi")
+    lists = rows.groupBy("id").agg(F.collect_list("value").alias("lists"))
+    rows = materialize(rows.join(lists, "id").join(signatures, "id"))
+    other = rows.select("value", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "value"])
+    reachable = (100 + percent) * F.least("common", "common_b") >= percent * (F.col("n") + F.col("n_b"))
+    agree = F.size(F.array_intersect("signature", "signature_b")) >= MATCHES
+    # Of all lists that two documents share, one yields the pair.
+    once = F.col("value") == F.array_min(F.array_intersect("lists", "lists_b"))
+    pairs = rows.join(other.withColumnRenamed("value", "value_b"), (F.col("value") == F.col("value_b")) & (F.col("label") < F.col("label_b")) & reachable & agree & once)
+    return pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b"))
