@@ -62,7 +62,23 @@ def _reject_constant(name: str):
 
 
 def _compact(value) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _storable(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
+
+
+def _storable(text: str) -> str:
+    """JSON escapes can name half a surrogate pair, which UTF-8 cannot hold; it becomes U+FFFD."""
+    try:
+        text.encode()
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _as_double(value: int) -> float:
+    try:
+        return float(value)
+    except OverflowError:
+        return math.inf if value > 0 else -math.inf
 
 
 def _leaf(path: str, value):
@@ -72,28 +88,34 @@ def _leaf(path: str, value):
         return (path, "bool", None, None, value, None)
     if isinstance(value, int):
         as_long = value if _INT64_MIN <= value <= _INT64_MAX else None
-        return (path, "int", as_long, float(value), None, None)
+        return (path, "int", as_long, _as_double(value), None, None)
     if isinstance(value, float):
         return (path, "float", None, value, None, None)
     if isinstance(value, str):
-        return (path, "string", None, None, None, value)
+        return (path, "string", None, None, None, _storable(value))
     return (path, "nested", None, None, None, _compact(value))
 
 
-def _flatten(obj: dict, parent: str, out: dict, arrays: dict) -> None:
-    for key, value in obj.items():
-        path = f"{parent}/{key}" if parent else key
+def _last_of_each_key(pairs: list) -> dict:
+    """An object whose keys stand where the text has them last, with their last value."""
+    found: dict = {}
+    for key, value in reversed(pairs):
+        found.setdefault(key, value)
+    return dict(reversed(found.items()))
+
+
+def _leaves_in_order(fields: dict, prefix: str = ""):
+    """Yield ``(path, value, is_array_length)`` in text order. Objects are opened; an array
+    gives its length and its elements, which stay whole."""
+    for key, value in fields.items():
         if isinstance(value, dict):
-            _flatten(value, path, out, arrays)
+            inner = prefix + key
+            yield from _leaves_in_order(value, inner and inner + "/")
         elif isinstance(value, list):
-            arrays[path] = len(value)
-            for i, item in enumerate(value):
-                name = f"{path}[{i}]"
-                out.pop(name, None)
-                out[name] = item
+            yield prefix + key, len(value), True
+            yield from ((f"{prefix}{key}[{i}]", element, False) for i, element in enumerate(value))
         else:
-            out.pop(path, None)
-            out[path] = value
+            yield prefix + key, value, False
 
 
 def decode_text(text: str | None):
@@ -101,20 +123,20 @@ def decode_text(text: str | None):
     if text is None:
         return None
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_last_of_each_key)
     except (ValueError, RecursionError):
         return (False, None)
     if not isinstance(obj, dict):
         return (False, None)
-    flat: dict = {}
-    arrays: dict = {}
-    _flatten(obj, "", flat, arrays)
-    leaves = [(path, "array", n, None, None, None) for path, n in arrays.items()]
-    for path, value in flat.items():
-        if isinstance(value, float) and not math.isfinite(value):
-            return (False, None)
-        leaves.append(_leaf(path, value))
-    return (True, leaves)
+    # The later of two values with one path wins, and takes its place in the order.
+    lengths: dict = {}
+    values: dict = {}
+    for path, value, is_length in _leaves_in_order(obj):
+        into = lengths if is_length else values
+        into.pop(path, None)
+        into[path] = value
+    leaves = [(_storable(path), "array", n, None, None, None) for path, n in lengths.items()]
+    return (True, leaves + [_leaf(_storable(path), value) for path, value in values.items()])
 
 
 # Marked non-deterministic only so the optimizer evaluates it once, in its own step, and
@@ -293,7 +315,7 @@ def explode_cells(decoded: DataFrame, topic_col: str = "topic") -> DataFrame:
 
 def leaf(path: str) -> Column:
     """The leaf at ``path`` of a decoded message's ``leaves``, or null when absent."""
-    return F.element_at(F.filter(F.col("leaves"), lambda x: x["path"] == F.lit(path)), 1)
+    return F.try_element_at(F.filter(F.col("leaves"), lambda x: x["path"] == F.lit(path)), F.lit(1))
 
 
 def number_at(path: str) -> Column:

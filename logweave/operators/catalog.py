@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.flight import seconds_to_nanos
 from logweave.sources.tables import distinct_rows, path_vehicle
 
 # Recordings of one vehicle this close in time (ns) belong to one session.
@@ -102,7 +103,7 @@ def file_ranges(messages: DataFrame, records: DataFrame, frames: DataFrame) -> D
     times = (
         messages.select("source", F.col("log_time").alias("t"))
         .unionByName(frames.select("source", F.col("log_time").alias("t")))
-        .unionByName(records.where(finite).select("source", (fin * F.lit(1e9)).cast("long").alias("t")))
+        .unionByName(records.where(finite).select("source", seconds_to_nanos("timestamp_s").alias("t")))
     )
     return times.where(F.col("t").isNotNull()).groupBy("source").agg(F.min("t").alias("start"), F.max("t").alias("end"))
 

@@ -250,7 +250,7 @@ def flight_mode_segments(records: DataFrame) -> DataFrame:
         "index",
         "mode",
         "start_ns",
-        F.coalesce("_next", (F.col("_last_s") * F.lit(1e9)).cast("long")).alias("end_ns"),
+        F.coalesce("_next", seconds_to_nanos("_last_s")).alias("end_ns"),
         "records",
     )
 

@@ -130,14 +130,14 @@ def widened_schema(messages: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------------ typing
 
 FITS = (
-    "CASE WHEN kind = 'null' THEN true "
+    "coalesce(CASE WHEN kind = 'null' THEN true "
     "WHEN data_type = 'boolean' THEN kind = 'bool' "
     "WHEN data_type = 'smallint' THEN kind = 'int' AND value_long BETWEEN 0 AND 255 "
     "WHEN data_type = 'int' THEN kind = 'int' AND value_long BETWEEN -2147483648 AND 2147483647 "
     "WHEN data_type = 'bigint' THEN kind = 'int' AND value_long IS NOT NULL "
     "WHEN data_type = 'double' THEN kind IN ('int', 'float') "
     "WHEN data_type = 'string' THEN kind IN ('string', 'nested') "
-    "ELSE false END"
+    "ELSE false END, false)"
 )
 
 

@@ -23,7 +23,7 @@ ENGINE_TOPIC = "can/0x001"
 
 def is_byte(x: Column) -> Column:
     """A data element that is an integer in 0..255."""
-    return (x["kind"] == "int") & x["value_long"].between(0, 255)
+    return F.coalesce((x["kind"] == "int") & x["value_long"].between(0, 255), F.lit(False))
 
 
 def _frames(messages: DataFrame, topic_filter: Column) -> DataFrame:

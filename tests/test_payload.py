@@ -72,3 +72,18 @@ def test_jvm_path_agrees_with_exact_path(spark, data_root, scale):
         assert r.valid == want[0]
         if want[1] is not None:
             assert sorted(map(tuple, r.leaves), key=repr) == sorted(map(tuple, want[1]), key=repr)
+
+
+def test_odd_payloads_among_good_ones_do_not_stop_a_job(spark):
+    """The payloads are made up for the test: half a surrogate pair, numbers beyond a double,
+    repeated keys and paths, and an absent key."""
+    from pyspark.sql import functions as F
+
+    from logweave.functions import payload as P
+
+    texts = ['{"s":"\\ud800"}', '{"n":[[1e999]]}', '{"n":1' + "0" * 400 + "}", '{"x/y":1,"x":{"y":2},"x/y":3}', '{"value_raw":1.5}']
+    rows = [(f"f{i}", i, "t", 1, 1, bytearray(t.encode())) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "source string, seq long, topic string, log_time long, publish_time long, payload binary")
+    got = P.decode_payloads(messages).select("seq", "valid", P.number_at("x/y").alias("xy"), P.number_at("value_raw").alias("raw")).collect()
+    assert all(r.valid for r in got)
+    assert {r.seq: (r.xy, r.raw) for r in got if r.seq > 2} == {3: (3.0, None), 4: (None, 1.5)}
