@@ -9,7 +9,8 @@ Pairs with enough agreements are confirmed on the full sets.
 
 Copies never become pairs: equal sets are one class, and lists first link each document only
 to its most similar list head. Further pairs are tried only between documents that are not
-yet connected, so a large group costs about as many links as it has members.
+yet connected, so a large group costs about as many links as it has members. Of those with
+one head, only documents that depart from it in the same places can be similar.
 """
 
 from __future__ import annotations
@@ -84,6 +85,19 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), i.as_py())), pa.array(shingles)], names=["id", "shingle"])
 
 
+def _departures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a document and its head has, and the sizes of both sets."""
+    for batch in batches:
+        rows = []
+        for x, y in zip(batch.column(2), batch.column(3)):
+            x, y = (np.frombuffer(v.as_buffer(), dtype=np.int64) for v in (x, y))
+            rows.append((len(x), len(y), np.setxor1d(x, y, assume_unique=True)))
+        n, n_head, away = zip(*rows) if rows else ((),) * 3
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(n_head, pa.int64()), pa.array(list(away), pa.list_(pa.int64())),
+        ], names=["id", "head", "n", "n_head", "away"])
+
+
 def _similar(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,20 +131,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sets = materialize(texts.join(involved, "id", "left_semi").mapInArrow(_with_sets, "id long, shingles binary"))
     signatures = heads.join(involved, "id", "left_semi")
 
-    def confirmed(pairs: DataFrame, best_only: bool = False) -> DataFrame:
-        counted = _with_columns_of(pairs, signatures, "signature").withColumn(
-            "agree", F.size(F.array_intersect("signature_a", "signature_b"))
-        ).where(F.col("agree") >= MATCHES).select("a", "b", "agree")
-        if best_only:
-            counted = counted.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
-        return materialize(_with_columns_of(counted.select("a", "b"), sets, "shingles").mapInArrow(_similar(percent), "a long, b long"))
+    def agreements(pairs: DataFrame) -> DataFrame:
+        agree = F.size(F.array_intersect("signature_a", "signature_b"))
+        return _with_columns_of(pairs, signatures, "signature").select("a", "b", agree.alias("agree"))
+
+    def confirmed(counted: DataFrame) -> DataFrame:
+        pairs = counted.where(F.col("agree") >= MATCHES).select("a", "b")
+        return materialize(_with_columns_of(pairs, sets, "shingles").mapInArrow(_similar(percent), "a long, b long"))
 
     to_head = posted.where("id <> list_head").select(F.col("id").alias("a"), F.col("list_head").alias("b")).distinct()
-    links = confirmed(to_head, best_only=True)
+    counted = materialize(agreements(to_head))
+    links = confirmed(counted.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best")).select("a", "best.b", "best.agree"))
+    labels = connected_components(links)
+    links = links.union(confirmed(_apart(counted, labels)))
     labels = connected_components(links)
-    links = links.union(confirmed(_apart(to_head, labels)))
+    chosen = materialize(_common_heads(counted))
+    links = links.union(confirmed(agreements(_pairs_of_one_head(chosen, labels, sets, percent))))
     labels = connected_components(links)
-    links = links.union(confirmed(_pairs_apart(posted, labels, _sizes(sets), signatures, percent)))
+    links = links.union(confirmed(agreements(_pairs_apart(posted, chosen, labels, _sizes(sets), signatures, percent))))
     labels = connected_components(links)
 
     found = signed.join(classes, ["high", "low"], "left").join(labels.withColumnRenamed("id", "head"), "head", "left")
@@ -176,7 +194,7 @@ def _label(labels: DataFrame, side: str) -> DataFrame:
 def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs that are not yet connected."""
     labelled = pairs.join(_label(labels, "a"), "a", "left").join(_label(labels, "b"), "b", "left")
-    return labelled.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
+    return labelled.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select(pairs.columns)
 
 
 def _sizes(sets: DataFrame) -> DataFrame:
@@ -187,13 +205,64 @@ def _sizes(sets: DataFrame) -> DataFrame:
     return sizes.join(alone, "id", "left").select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
-def _pairs_apart(posted: DataFrame, labels: DataFrame, sizes: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents that share a list, are not yet connected, and have enough
-    shingles in common with any others to reach the similarity. In a large group of texts
-    that were each edited in several places, few have."""
-    labelled = posted.join(_label(labels, "id"), "id", "left").join(sizes, "id").where(100 * F.col("common") >= percent * F.col("n")).select(
-        "id", "value", "n", "common", F.coalesce("label_id", "id").alias("label")
+def _common_heads(counted: DataFrame) -> DataFrame:
+    """Of the heads that agree with a document in half of all values or more, the one with
+    most documents, so that a group of copies has one head; else the nearest."""
+    near = F.col("agree") >= COORDINATES // 2
+    followers = counted.where(near).groupBy("b").agg(F.count("*").alias("followers"))
+    order = F.struct(F.when(near, F.col("followers")).alias("followers"), "agree", "b")
+    return counted.join(followers, "b", "left").groupBy("a").agg(F.max_by("b", order).alias("b"))
+
+
+def _pairs_of_one_head(heads: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents with the same of the chosen ``heads`` that are not yet connected and may be
+    similar.
+
+    Let ``away`` be the shingles that only one of a document and its head has. Two documents
+    differ in ``away_a + away_b - 2 * both`` shingles, where ``both`` are in either ``away``.
+    Similar ones differ in at most ``slack`` times the sum of their sizes, and of two that are
+    not connected, one (here a) differs from the head in more than that. So ``both`` exceeds
+    ``(away_b + slack * (n_head - n_b)) / 2``, and one of the rarest of b's is in a's.
+    """
+    slack = (100 - percent) / (100 + percent)
+    labelled = heads.join(_label(labels, "a"), "a", "left").join(_label(labels, "b"), "b", "left").select(
+        "a", "b", F.coalesce("label_a", "a").alias("label"), (F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).alias("far")
+    )
+    split = labelled.where("far").select("b").distinct()
+    members = materialize(labelled.join(split, "b", "left_semi"))
+    away = materialize(_with_columns_of(members.select("a", "b"), sets, "shingles").mapInArrow(
+        _departures, "id long, head long, n long, n_head long, away array<long>"
+    ))
+    single = away.select("id", "head", F.explode("away").alias("shingle"))
+    lists = single.groupBy("head", "shingle").agg(F.count("*").alias("length")).where("length > 1")
+    of_document = Window.partitionBy("id")
+    shared = single.join(lists, ["head", "shingle"]).select(
+        "id", "head", "shingle",
+        F.row_number().over(of_document.orderBy("length", "shingle")).alias("rank"),
+        F.count("*").over(of_document).alias("shared"),
     )
+    sizes = away.select("id", "n", "n_head", F.size("away").alias("away")).join(members.select(F.col("a").alias("id"), "label", "far"), "id")
+    rows = materialize(shared.join(sizes, "id"))
+    least = F.floor((F.col("away") + slack * (F.col("n_head") - F.col("n"))) / 2 - 1e-6)
+    rare = rows.where(F.col("rank") <= F.col("shared") - least)
+    a, b = rows.where("far").alias("a"), rare.alias("b")
+    both = (F.col("a.away") + F.col("b.away") - slack * (F.col("a.n") + F.col("b.n"))) / 2 - 1e-6
+    same = (F.col("a.head") == F.col("b.head")) & (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+    # At the rarest shingle that both have, all others that they share are still to come.
+    to_come = F.least(F.col("a.shared") - F.col("a.rank"), F.col("b.shared") - F.col("b.rank"))
+    pairs = a.join(b, same & (to_come + 1 >= both))
+    return pairs.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+
+
+def _pairs_apart(
+    posted: DataFrame, heads: DataFrame, labels: DataFrame, sizes: DataFrame, signatures: DataFrame, percent: int,
+) -> DataFrame:
+    """All pairs of documents that share a list but not their chosen head, are not yet
+    connected, and have enough shingles in common with any others to reach the similarity."""
+    head = heads.select(F.col("a").alias("id"), F.col("b").alias("head"))
+    labelled = posted.join(_label(labels, "id"), "id", "left").join(head, "id", "left").join(sizes, "id").where(
+        100 * F.col("common") >= percent * F.col("n")
+    ).select("id", "value", "n", "common", F.coalesce("head", "id").alias("head"), F.coalesce("label_id", "id").alias("label"))
     mixed = labelled.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     rows = labelled.join(mixed.select("value"), "value", "left_semi")
     lists = rows.groupBy("id").agg(F.collect_list("value").alias("lists"))
@@ -203,5 +272,5 @@ def _pairs_apart(posted: DataFrame, labels: DataFrame, sizes: DataFrame, signatu
     agree = F.size(F.array_intersect("signature", "signature_b")) >= MATCHES
     # Of all lists that two documents share, one yields the pair.
     once = F.col("value") == F.array_min(F.array_intersect("lists", "lists_b"))
-    pairs = rows.join(other.withColumnRenamed("value", "value_b"), (F.col("value") == F.col("value_b")) & (F.col("label") < F.col("label_b")) & reachable & agree & once)
+    pairs = rows.join(other.withColumnRenamed("value", "value_b"), (F.col("value") == F.col("value_b")) & (F.col("label") < F.col("label_b")) & (F.col("head") != F.col("head_b")) & reachable & agree & once)
     return pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b"))
