@@ -127,20 +127,37 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty):
+def edited_copies(spark):
+    """Copies of one text with two to five edits at few places, so that many are similar to
+    others but not to the text itself."""
+    rng, base = random.Random(8), words(146, 9)
+    texts = [base]
+    for _ in range(250):
+        copy = list(base)
+        for at in rng.sample(range(5, 140, 12), rng.randrange(2, 6)):
+            copy[at] = f"new{rng.randrange(2)}"
+        texts.append(copy)
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+
+
+def test_near_duplicates_equal_all_pairs(spark, docs, empty):
+    for table in (docs, edited_copies(spark)):
+        compare_with_all_pairs(table)
+    assert near_duplicates(empty).count() == 0
+
+
+def compare_with_all_pairs(docs):
     sets = {}
     for i, text in texts_of(docs).items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
         sets[i] = {tuple(w[k: k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     got = near_duplicates(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
-    assert near_duplicates(empty).count() == 0
 
 
 @pytest.mark.parametrize("size", [5, 13])
