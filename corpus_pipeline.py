@@ -20,6 +20,9 @@ from logweave.llm.repeated_passages import remove_repeats
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
+#: Documents count as near duplicates from this similarity on, in percent.
+SIMILAR = 80
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return good_documents(docs)
@@ -27,7 +30,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group stays."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicates(docs, percent=SIMILAR).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,7 +3,7 @@
 A document's set holds its distinct five-word shingles. Each of the ``COORDINATES`` values of
 its signature agrees with that of another document with a probability equal to the Jaccard
 similarity of the two sets. Documents are posted under their values. Two documents that agree
-in at least ``MATCHES`` values share one of the rarest ``COORDINATES - MATCHES + 1`` of
+in at least ``matches`` values share one of the rarest ``COORDINATES - matches + 1`` of
 either, so the longest lists are skipped; they are only looked at when agreements are counted.
 Pairs with enough agreements are confirmed on the full sets.
 
@@ -16,6 +16,7 @@ one head, only documents that depart from it in the same places can be similar.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,25 @@ from logweave.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
 COORDINATES = 48
-#: A pair with a similarity of 0.85 agrees in fewer values about twice in 100,000 cases.
-MATCHES = 30
+#: How often a pair at exactly the limit may agree in too few values to be found.
+MISSED = 5e-5
 
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _SCALES = mix(np.arange(101, 101 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(301, 301 + COORDINATES, dtype=np.uint64))
 
 
+def least_matches(percent: int) -> int:
+    """In how many values a pair with a similarity of ``percent`` agrees, but for a share of
+    ``MISSED`` of such pairs."""
+    p, missed = percent / 100, 0.0
+    for k in range(COORDINATES):
+        missed += comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k)
+        if missed > MISSED:
+            return max(k, 1)
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted, distinct shingle hashes of each text, A-Z counted as a-z. A text of fewer
     than five words has one shingle of all its words; one without words has none."""
@@ -121,12 +133,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     a row without a key is kept and linked with nothing.
     """
     ship_package(docs.sparkSession)
+    matches = least_matches(percent)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = materialize(texts.mapInArrow(_signed, "id long, n_shingles long, high long, low long, signature array<long>"))
 
     classes = signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("id").alias("head"))
     heads = signed.join(classes.where("head IS NOT NULL"), ["high", "low"]).where("id = head").select("id", "signature").distinct()
-    posted = materialize(_postings(heads))
+    posted = materialize(_postings(heads, matches))
     involved = broadcast_if_small(posted.select("id").distinct())
     sets = materialize(texts.join(involved, "id", "left_semi").mapInArrow(_with_sets, "id long, shingles binary"))
     signatures = heads.join(involved, "id", "left_semi")
@@ -136,7 +149,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         return _with_columns_of(pairs, signatures, "signature").select("a", "b", agree.alias("agree"))
 
     def confirmed(counted: DataFrame) -> DataFrame:
-        pairs = counted.where(F.col("agree") >= MATCHES).select("a", "b")
+        pairs = counted.where(F.col("agree") >= matches).select("a", "b")
         return materialize(_with_columns_of(pairs, sets, "shingles").mapInArrow(_similar(percent), "a long, b long"))
 
     to_head = posted.where("id <> list_head").select(F.col("id").alias("a"), F.col("list_head").alias("b")).distinct()
@@ -148,7 +161,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     chosen = materialize(_common_heads(counted))
     links = links.union(confirmed(agreements(_pairs_of_one_head(chosen, labels, sets, percent))))
     labels = connected_components(links)
-    links = links.union(confirmed(agreements(_pairs_apart(posted, chosen, labels, _sizes(sets), signatures, percent))))
+    links = links.union(confirmed(agreements(_pairs_apart(posted, chosen, labels, _sizes(sets), signatures, percent, matches))))
     labels = connected_components(links)
 
     found = signed.join(classes, ["high", "low"], "left").join(labels.withColumnRenamed("id", "head"), "head", "left")
@@ -159,7 +172,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     ).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True)))
 
 
-def _postings(heads: DataFrame) -> DataFrame:
+def _postings(heads: DataFrame, matches: int) -> DataFrame:
     """Documents under their rarest shared signature values, with the ``list_head`` of each.
 
     A value that no other document has is the rarest of all; it uses up one place of the
@@ -176,7 +189,7 @@ def _postings(heads: DataFrame) -> DataFrame:
         F.count("*").over(of_document).alias("shared"),
         F.sum("length").over(of_document).alias("central"),
     )
-    posted = materialize(shared.where(F.col("rank") <= F.col("shared") - MATCHES + 1).select("id", "value", "central"))
+    posted = materialize(shared.where(F.col("rank") <= F.col("shared") - matches + 1).select("id", "value", "central"))
     list_heads = posted.groupBy("value").agg(F.max_by("id", F.struct("central", "id")).alias("list_head"))
     return posted.join(list_heads, "value").select("id", "value", "list_head")
 
@@ -255,7 +268,7 @@ def _pairs_of_one_head(heads: DataFrame, labels: DataFrame, sets: DataFrame, per
 
 
 def _pairs_apart(
-    posted: DataFrame, heads: DataFrame, labels: DataFrame, sizes: DataFrame, signatures: DataFrame, percent: int,
+    posted: DataFrame, heads: DataFrame, labels: DataFrame, sizes: DataFrame, signatures: DataFrame, percent: int, matches: int,
 ) -> DataFrame:
     """All pairs of documents that share a list but not their chosen head, are not yet
     connected, and have enough shingles in common with any others to reach the similarity."""
@@ -269,7 +282,7 @@ def _pairs_apart(
     rows = materialize(rows.join(lists, "id").join(signatures, "id"))
     other = rows.select("value", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "value"])
     reachable = (100 + percent) * F.least("common", "common_b") >= percent * (F.col("n") + F.col("n_b"))
-    agree = F.size(F.array_intersect("signature", "signature_b")) >= MATCHES
+    agree = F.size(F.array_intersect("signature", "signature_b")) >= matches
     # Of all lists that two documents share, one yields the pair.
     once = F.col("value") == F.array_min(F.array_intersect("lists", "lists_b"))
     pairs = rows.join(other.withColumnRenamed("value", "value_b"), (F.col("value") == F.col("value_b")) & (F.col("label") < F.col("label_b")) & (F.col("head") != F.col("head_b")) & reachable & agree & once)

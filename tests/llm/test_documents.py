@@ -5,15 +5,17 @@ import hashlib
 import os
 import random
 import re
+from math import comb
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from logweave.llm.bpe import BytePairCodec, TextCodec
 from logweave.llm.joins import connected_components
 from logweave.llm.mixing import mix_documents, mixing_plan, source_targets
-from logweave.llm.near_duplicates import near_duplicates
+from logweave.llm.near_duplicates import COORDINATES, least_matches, near_duplicates
 from logweave.llm.quality_rules import good_documents, with_statistics
 from logweave.llm.queries import tokenizer_file
 from logweave.llm.repeated_passages import remove_repeats
@@ -143,20 +145,35 @@ def edited_copies(spark):
 def test_near_duplicates_equal_all_pairs(spark, docs, empty):
     for table in (docs, edited_copies(spark)):
         compare_with_all_pairs(table)
+    compare_with_all_pairs(edited_copies(spark), percent=80)
     assert near_duplicates(empty).count() == 0
 
 
-def compare_with_all_pairs(docs):
+def test_few_pairs_at_the_limit_are_missed():
+    for percent in (50, 80, 85, 95):
+        p, least = percent / 100, least_matches(percent)
+        missed = [comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k) for k in range(least + 1)]
+        assert sum(missed[:-1]) <= 5e-5 < sum(missed)
+
+
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    base = words(104, 11)
+    copy = base[:50] + ["x", "y", "z", "v", "w", "u"] + base[56:]  # 90 of 110 shingles are in both
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy)), (3, " ".join(words(104, 12)))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def compare_with_all_pairs(docs, percent=85):
     sets = {}
     for i, text in texts_of(docs).items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
         sets[i] = {tuple(w[k: k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
-    got = near_duplicates(docs).collect()
+    got = near_duplicates(docs, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
 
 
