@@ -1,14 +1,16 @@
 """Mixing the sources of a corpus to target weights.
 
-Sizes are in words. The documents of a source fall into ``BLOCKS`` random blocks. A source
-with a target of 2.3 times its size takes all its blocks twice and random blocks for the
-rest. A splitting tree then deals the drawn blocks out to the output shards: each node gives
+Sizes are in words. The documents of a source fall into random blocks: ``BLOCKS`` of them, or
+as many more as its size exceeds its target, so that a block is always small against the
+target. A source with a target of 2.3 times its size takes all its blocks twice and random
+blocks for the rest. A splitting tree then deals the drawn blocks out to the output shards: each node gives
 half of its draws, chosen at random without replacement, to either side. The number of
 blocks that a side gets from each source thus follows the multivariate hypergeometric
 distribution, every shard ends with equally many draws, and no draw occurs twice.
 
-Only the plan, a few hundred rows per source, is shuffled as a whole; documents find their
-own entry in it.
+Only sizes and the plan are shuffled; documents find their own entry in it. The plan has at
+most ``BLOCKS`` rows for each time that a source's target fits into its size, which adds up to
+a few hundred rows per source.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ BLOCKS = 256
 _FITTING_PASSES = 4
 
 
-def block_of(key: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), key.cast("string")), F.lit(BLOCKS)).cast("int")
+def place_of(key: Column, seed: int) -> Column:
+    """A random number by which a document falls into one of any number of blocks."""
+    return F.xxhash64(F.lit(seed), key.cast("string"))
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -54,6 +57,13 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
     )
 
 
+def _in_blocks(rows: DataFrame, cuts: DataFrame, source: str, place: str) -> DataFrame:
+    """Add ``block``, given how many blocks each source has."""
+    cuts = broadcast_if_small(cuts.select(F.col("source").alias("cut_source"), "n_blocks"))
+    cut = rows.join(cuts, F.col(source).eqNullSafe(F.col("cut_source")))
+    return cut.withColumn("block", F.pmod(place, "n_blocks")).drop("cut_source", "n_blocks")
+
+
 def _draws(blocks: DataFrame, targets: DataFrame, most: float, seed: int) -> DataFrame:
     """How often each block is drawn: whole passes, then blocks in random order that fit
     into the rest of the target, then one more if that comes nearer."""
@@ -83,16 +93,19 @@ def mixing_plan(
 ) -> DataFrame:
     """Which blocks go to which output shards.
 
-    ``sized`` has ``source``, ``block`` (see :func:`block_of`) and ``size``. Returns, per
-    ``source`` and ``block``, the ``source_size``, the source's ``target`` and ``shards``: the
+    ``sized`` has ``source``, ``place`` (see :func:`place_of`) and ``size``; it is read twice.
+    Returns, per ``source`` and ``block``, the source's number of blocks ``n_blocks``, its
+    ``source_size`` and ``target``, and ``shards``: the
     output shard (of ``2 ** levels``) of each time that the block is drawn. An empty input
     gives an empty plan. A source of empty documents only is drawn once.
     """
-    blocks = materialize(sized.groupBy(F.col("source").alias("block_source"), "block").agg(F.sum("size").alias("words")))
-    sources = blocks.groupBy(F.col("block_source").alias("source")).agg(F.sum("words").alias("source_size"))
+    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    excess = F.when(F.col("target") > 0, F.greatest(F.lit(1.0), F.col("source_size") / F.col("target"))).otherwise(1.0)
+    targets = materialize(source_targets(sources, weights, most).withColumn("n_blocks", F.ceil(BLOCKS * excess).cast("long")))
+    blocks = _in_blocks(sized.withColumnRenamed("source", "block_source"), targets, "block_source", "place")
+    blocks = blocks.groupBy("block_source", "block").agg(F.sum("size").alias("words"))
     drawn = materialize(
-        _draws(blocks, source_targets(sources, weights, most), most, seed)
-        .select("source", "block", "source_size", "target", "times")
+        _draws(blocks, targets, most, seed).select("source", "n_blocks", "block", "source_size", "target", "times")
     )
     tree = drawn.where("times > 0").select("source", "block", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("draw"))
     tree = tree.withColumn("node", F.lit(0))
@@ -103,15 +116,16 @@ def mixing_plan(
         tree = tree.withColumn("node", 2 * F.col("node") + (rank > half).cast("int"))
     dealt = tree.groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.sort_array(F.collect_list("node")).alias("shards"))
     return drawn.join(dealt, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left").select(
-        "source", "block", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards")
+        "source", "n_blocks", "block", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards")
     )
 
 
-def with_plan(df: DataFrame, plan: DataFrame, source: str, block: Column) -> DataFrame:
+def with_plan(df: DataFrame, plan: DataFrame, source: str, place: Column) -> DataFrame:
     """Each row of ``df`` as ``row``, with the ``plan`` entry of its source and block."""
-    plan = broadcast_if_small(plan.withColumnsRenamed({"source": "plan_source", "block": "plan_block"}))
-    rows = df.select(F.struct("*").alias("row"), F.col(source).alias("of"), block.alias("in"))
-    return rows.join(plan, F.col("of").eqNullSafe(F.col("plan_source")) & (F.col("in") == F.col("plan_block")))
+    plan = broadcast_if_small(plan)
+    rows = df.select(F.struct("*").alias("row"), F.col(source).alias("of"), place.alias("place"))
+    rows = _in_blocks(rows, plan.select("source", "n_blocks").distinct(), "of", "place").withColumnRenamed("block", "in")
+    return rows.join(plan, F.col("of").eqNullSafe(F.col("source")) & (F.col("in") == F.col("block")))
 
 
 def mix_documents(
@@ -124,9 +138,9 @@ def mix_documents(
     Documents without words count nothing; they are taken as often as their block. Rows with
     equal keys share a block. Reruns with the same ``seed`` choose the same documents.
     """
-    block = block_of(F.col(key), seed)
-    plan = mixing_plan(docs.select(F.col(source).alias("source"), block.alias("block"), word_count(F.col(text)).alias("size")), weights, most, seed=seed)
-    drawn = with_plan(docs, plan, source, block).select("row", F.posexplode("shards").alias("draw", "shard"))
+    place = place_of(F.col(key), seed)
+    sized = materialize(docs.select(F.col(source).alias("source"), place.alias("place"), word_count(F.col(text)).alias("size")))
+    drawn = with_plan(docs, mixing_plan(sized, weights, most, seed=seed), source, place).select("row", F.posexplode("shards").alias("draw", "shard"))
     chance = F.xxhash64(F.lit(seed + 3), F.col("row")[key].cast("string"), "draw")
     dealt = drawn.withColumn("chance", chance).repartition("shard", F.pmod("chance", F.lit(1024)))
     return dealt.sortWithinPartitions("shard", "chance").select("row.*")

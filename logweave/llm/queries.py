@@ -60,9 +60,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix to target weights takes of every document, and the output shards
     that its copies go to."""
     docs = read_table(spark, sf_dir, "documents")
-    block = mixing.block_of(F.col("doc_id"), seed=0)
-    sized = mixing.materialize(docs.select("doc_id", "source", block.alias("block"), word_count(F.col("text")).alias("size")))
-    mixed = mixing.with_plan(sized, mixing.mixing_plan(sized), "source", F.col("block"))
+    place = mixing.place_of(F.col("doc_id"), seed=0)
+    sized = mixing.materialize(docs.select("doc_id", "source", place.alias("place"), word_count(F.col("text")).alias("size")))
+    mixed = mixing.with_plan(sized, mixing.mixing_plan(sized), "source", F.col("place"))
     return mixed.select(
         "row.doc_id", "row.size", "source_size", "target",
         (F.col("row.size") * F.size("shards")).alias("taken"), "shards",

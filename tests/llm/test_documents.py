@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from logweave.llm.bpe import BytePairCodec, TextCodec
 from logweave.llm.joins import connected_components
-from logweave.llm.mixing import mix_documents, mixing_plan, source_targets
+from logweave.llm.mixing import mix_documents, mixing_plan, place_of, source_targets, with_plan
 from logweave.llm.near_duplicates import COORDINATES, least_matches, near_duplicates
 from logweave.llm.quality_rules import good_documents, with_statistics
 from logweave.llm.queries import tokenizer_file
@@ -123,6 +123,18 @@ def test_mix_comes_near_its_targets(spark, docs, empty):
     assert mix_documents(empty).count() == 0
 
 
+def test_large_source_reaches_a_small_target(spark):
+    """One source with a third of all words among 2,000 others."""
+    sized = spark.range(600_000).select(
+        F.when(F.col("id") < 200_000, "large").otherwise(F.concat(F.lit("s"), F.col("id") % 2000)).alias("source"),
+        place_of(F.col("id"), 0).alias("place"), F.lit(100).alias("size"),
+    )
+    plan = mixing_plan(sized, weights=(1,)).where("source = 'large'")
+    drawn = with_plan(sized.where("source = 'large'"), plan, "source", F.col("place"))
+    taken, target = drawn.agg(F.sum(F.col("row.size") * F.size("shards")), F.max("target")).first()
+    assert taken == pytest.approx(target, rel=0.02)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
