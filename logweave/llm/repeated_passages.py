@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.joins import broadcast_if_small
@@ -134,10 +134,11 @@ def _posted(size: int):
 
 
 def _compared(size: int):
-    """A row per window whose anchor is in its text's list."""
+    """A row per window whose anchor is in its text's list, ``at`` its place after the text's
+    own offset."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
+            keys, offsets = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for at, words, counts in word_hashes(batch.column(1)):
                 starts, chosen, windows = anchors(words, counts, size)
                 begin = np.concatenate([[0], np.cumsum(counts)])
@@ -151,17 +152,22 @@ def _compared(size: int):
                 first, _ = _first_of_slice(windows, ids)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(_meeting_place(windows, ids, first)), pa.array(ids), pa.array(first),
-                    pa.array((starts[found] - begin[text]).astype(np.int32)),
+                    pa.array(starts[found] - begin[text] + offsets[at + text]),
                 ], names=["place", "id", "first", "at"])
 
     return compare
 
 
+def _mark(text: Column) -> Column:
+    """A 31-bit hash that tells texts of one id apart."""
+    return F.pmod(F.xxhash64(text), F.lit(2**31))
+
+
 def _copies(texts: DataFrame) -> DataFrame:
-    """The ids of texts that equal the text of a smaller id."""
-    hashed = texts.where(F.length("text") > 0).select("id", F.xxhash64("text").alias("h"), F.crc32(F.col("text").cast("binary")).alias("c"), F.length("text").alias("n"))
+    """The ids and marks of texts that equal the text of a smaller id."""
+    hashed = texts.where(F.length("text") > 0).select("id", "mark", F.xxhash64("text").alias("h"), F.crc32(F.col("text").cast("binary")).alias("c"), F.length("text").alias("n"))
     first = hashed.groupBy("h", "c", "n").agg(F.min("id").alias("first"))
-    return hashed.join(first, ["h", "c", "n"]).where("id > first").select("id").distinct()
+    return hashed.join(first, ["h", "c", "n"]).where("id > first").select("id", "mark").distinct()
 
 
 def _repeated_ranges(texts: DataFrame, size: int) -> DataFrame:
@@ -171,15 +177,17 @@ def _repeated_ranges(texts: DataFrame, size: int) -> DataFrame:
     shared = postings.withColumn("others", F.min("id").over(met) < F.max("id").over(met)).where("shared OR others")
     anchor = F.when(F.col("first"), F.col("place")).otherwise(F.col("place").bitwiseXOR(F.shiftleft("id", 20)))
     lists = shared.groupBy("id").agg(F.collect_list(anchor).alias("anchors"))
-    windows = texts.join(lists, "id").select("id", "text", "anchors").mapInArrow(
-        _compared(size), "place long, id long, first boolean, at int"
+    windows = texts.join(lists, "id").select("id", "text", "anchors", F.shiftleft("mark", 32).alias("offset")).mapInArrow(
+        _compared(size), "place long, id long, first boolean, at long"
     )
     repeated = windows.withColumn("least", F.min("id").over(met)).where("NOT first OR id > least").select("id", "at")
     in_order = Window.partitionBy("id").orderBy("at")
     parted = repeated.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(in_order) > size, F.lit(True)).cast("int"))
     numbered = parted.withColumn("range", F.sum("new").over(in_order))
-    ranges = numbered.groupBy("id", "range").agg(F.struct(F.min("at").alias("from"), (F.max("at") + size).alias("to")).alias("span"))
-    return ranges.groupBy("id").agg(F.collect_list("span").alias("spans"))
+    ranges = numbered.groupBy("id", "range").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    within = lambda at: F.col(at).bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    spans = ranges.select("id", F.shiftright("low", 32).alias("mark"), F.struct(within("low").alias("from"), (within("high") + size).alias("to")).alias("span"))
+    return spans.groupBy("id", "mark").agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
@@ -192,13 +200,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     """
     ship_package(docs.sparkSession)
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = texts.withColumn("mark", _mark(F.col("text")))
     copies = broadcast_if_small(_copies(texts))
-    spans = broadcast_if_small(_repeated_ranges(texts.join(copies, "id", "left_anti"), size))
+    spans = broadcast_if_small(_repeated_ranges(texts.join(copies, ["id", "mark"], "left_anti").select("id", "text", "mark"), size))
     everything = F.array(F.struct(F.lit(0).alias("from"), F.lit(2**31 - 1).alias("to")))
     found = (
-        docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-        .join(copies.withColumn("copy", F.lit(True)), "id", "left")
-        .join(spans, "id", "left")
+        docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"), _mark(F.col(text)).alias("mark"))
+        .join(copies.withColumn("copy", F.lit(True)), ["id", "mark"], "left")
+        .join(spans, ["id", "mark"], "left")
         .select("row", "copy", "spans", F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array().cast("array<string>")).alias("words"))
     )
     spans = F.when(F.col("copy") & (F.size("words") >= size), everything).otherwise(F.col("spans"))

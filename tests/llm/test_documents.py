@@ -204,6 +204,15 @@ def test_repeats_equal_a_plain_walk(docs, empty, size):
     assert remove_repeats(empty).count() == 0
 
 
+def test_texts_of_one_key_are_searched_apart(spark):
+    a, b, c, d = (words(30, seed) for seed in (21, 22, 23, 24))
+    rows = [(1, a), (2, a), (2, b), (3, c + b), (4, a + d), (4, d + c)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = remove_repeats(table).select("row.doc_id", "kept_text").collect()
+    want = [(1, a), (2, []), (2, b), (3, c), (4, d), (4, d)]
+    assert sorted(tuple(r) for r in got) == sorted((i, " ".join(t)) for i, t in want)
+
+
 def test_classifier_on_held_out_labels(spark, data_root, docs, empty):
     folder = os.path.join(data_root, "sf0.01")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
