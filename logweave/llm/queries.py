@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import mixing, quality_rules
 from logweave.llm.bpe import TextCodec
+from logweave.llm.centroids import centroid_clusters
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.nearest import nearest_vectors
 from logweave.llm.repeated_passages import remove_repeats
@@ -101,15 +102,30 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five nearest other vectors of every fiftieth embedding, in steps of 1/256."""
+def _whole_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All finite embeddings as whole numbers, in steps of 1/256."""
     finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
-    vectors = read_table(spark, sf_dir, "embeddings").where(F.forall("embedding", finite)).select(
+    return read_table(spark, sf_dir, "embeddings").where(F.forall("embedding", finite)).select(
         F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")
     )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, in steps of 1/256."""
+    vectors = _whole_embeddings(spark, sf_dir)
     return nearest_vectors(vectors, vectors.where("id % 50 = 0"), k=5)
 
 
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's cluster out of 40, its distance from the centroid and a hash of that."""
+    found = centroid_clusters(_whole_embeddings(spark, sf_dir), size=64, starts=40, rounds=5, seed=2)
+    components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(components.cast("binary"), 256).alias("centroid_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document with rules learned from four fifths of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
