@@ -13,6 +13,7 @@ from logweave.llm.bpe import TextCodec
 from logweave.llm.centroids import centroid_clusters
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.nearest import nearest_vectors
+from logweave.llm.personal_data import KINDS, fit_finder
 from logweave.llm.repeated_passages import remove_repeats
 from logweave.llm.rule_ensemble import fit_rules, text_features
 from logweave.llm.sharding import number_rows, shard_of
@@ -133,3 +134,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = fit_rules(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     scored = text_features(docs).select("row.doc_id", rules.score().alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document: how many certain spans of each kind there are, a
+    hash of their places, and the places of all spans."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    finder = fit_finder(docs)
+    found = docs.select("doc_id", finder.find(F.col("text")).alias("found")).withColumn("certain", F.filter("found", lambda s: s["certain"]))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in KINDS], F.sha2(places("certain").cast("binary"), 256).alias("base_sha256"), places("found").alias("spans")
+    )
