@@ -28,6 +28,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import sys
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +55,7 @@ DECODED = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("
 JVM_DEPTH = 4
 
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
+_LONG_INTEGER = re.compile("[0-9]{4000}")
 
 
 # --------------------------------------------------------------------------- Python path
@@ -104,13 +108,18 @@ def _last_of_each_key(pairs: list) -> dict:
     return dict(reversed(found.items()))
 
 
-def _leaves_in_order(fields: dict, prefix: str = ""):
-    """Yield ``(path, value, is_array_length)`` in text order. Objects are opened; an array
-    gives its length and its elements, which stay whole."""
-    for key, value in fields.items():
-        if isinstance(value, dict):
+def _leaves_in_order(fields: dict):
+    """Yield ``(path, value, is_array_length)`` in text order. Objects are opened, however
+    deep they lie; an array gives its length and its elements, which stay whole."""
+    opened = [("", iter(fields.items()))]
+    while opened:
+        prefix, rest = opened[-1]
+        key, value = next(rest, (None, None))
+        if key is None:
+            opened.pop()
+        elif isinstance(value, dict):
             inner = prefix + key
-            yield from _leaves_in_order(value, inner and inner + "/")
+            opened.append((inner and inner + "/", iter(value.items())))
         elif isinstance(value, list):
             yield prefix + key, len(value), True
             yield from ((f"{prefix}{key}[{i}]", element, False) for i, element in enumerate(value))
@@ -118,10 +127,31 @@ def _leaves_in_order(fields: dict, prefix: str = ""):
             yield prefix + key, value, False
 
 
+@contextmanager
+def _integers_of_any_length():
+    """JSON does not limit the digits of an integer, but Python does unless told otherwise."""
+    limit = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)
+    try:
+        yield
+    finally:
+        sys.set_int_max_str_digits(limit)
+
+
 def decode_text(text: str | None):
-    """Decode one payload text exactly: ``(valid, leaves)``, or None for a null text."""
+    """Decode one payload text exactly: ``(valid, leaves)``, or None for a null text.
+
+    A text nested more than about 10,000 levels deep is beyond the parser and not valid.
+    """
     if text is None:
         return None
+    if len(text) >= 4000 and _LONG_INTEGER.search(text):
+        with _integers_of_any_length():
+            return _decoded(text)
+    return _decoded(text)
+
+
+def _decoded(text: str):
     try:
         obj = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_last_of_each_key)
     except (ValueError, RecursionError):
@@ -139,6 +169,55 @@ def decode_text(text: str | None):
     return (True, leaves + [_leaf(_storable(path), value) for path, value in values.items()])
 
 
+def fits(data_type: str | None, kind: str, value_long: int | None, value_double: float | None) -> bool:
+    """Whether a leaf fits a column. A null fits every column; a column without a type none."""
+    if kind == "null":
+        return data_type is not None
+    if kind == "int":
+        if data_type == "double":
+            return math.isfinite(value_double)
+        low, high = _INTEGER_RANGE.get(data_type, (1, 0))
+        return value_long is not None and low <= value_long <= high
+    return data_type == {"bool": "boolean", "float": "double"}.get(kind, "string")
+
+
+_INTEGER_RANGE = {"smallint": (0, 255), "int": (-(2**31), 2**31 - 1), "bigint": (_INT64_MIN, _INT64_MAX)}
+
+CELLS = T.ArrayType(T.StructType([
+    T.StructField("column", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("fits", T.BooleanType()), *LEAF.fields[2:],
+]))
+
+
+def typed_cells(df: DataFrame, types: dict[str, str], payload_col: str = "payload") -> DataFrame:
+    """Decode every payload under a schema, where the rows are: add ``cells``, drop the payload.
+
+    ``types`` maps column names (``topic/path``) to types; it is as large as the wide table is
+    wide. A cell has its ``column``, ``kind``, whether it ``fits``, and its value in the slot of
+    the column's type. An invalid payload has no cells.
+    """
+    ship_package(df.sparkSession)
+    known = df.sparkSession.sparkContext.broadcast(types)
+
+    def decode(text: str | None, topic: str):
+        _, leaves = decode_text(text) or (False, None)
+        out = []
+        for path, kind, n, x, flag, words in leaves or ():
+            if kind != "array":
+                column = f"{topic}/{path}"
+                data_type = known.value.get(column)
+                fit = fits(data_type, kind, n, x)
+                if data_type == "double" and fit:
+                    n = None
+                elif kind == "int":
+                    x = None
+                out.append((column, kind, fit, n, x, flag, words))
+        return out
+
+    cells = F.udf(decode, CELLS, useArrow=True).asNondeterministic()
+    others = [c for c in df.columns if c != payload_col]
+    return df.select(*others, cells(payload_text(F.col(payload_col)), F.col("topic")).alias("cells"))
+
+
 # Marked non-deterministic only so the optimizer evaluates it once, in its own step, and
 # never copies it into filters or generators; its result depends on its input alone.
 _decode_udf = F.udf(decode_text, DECODED, useArrow=True).asNondeterministic()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.times import ns_to_date
 from logweave.operators.flight import seconds_to_nanos
 from logweave.sources.tables import distinct_rows, path_vehicle
 
@@ -97,7 +98,8 @@ def vehicle_daily_activity(log_files: DataFrame, tables: dict[str, DataFrame]) -
 
 
 def file_ranges(messages: DataFrame, records: DataFrame, frames: DataFrame) -> DataFrame:
-    """``source, start, end``: each file's span of row times in nanoseconds."""
+    """``source, start, end``: each file's span of row times in nanoseconds. Times of 0 or less
+    come from a clock that was not yet set and do not count."""
     fin = F.col("timestamp_s")
     finite = fin.isNotNull() & ~F.isnan(fin) & (F.abs(fin) != F.lit(float("inf")))
     times = (
@@ -105,7 +107,7 @@ def file_ranges(messages: DataFrame, records: DataFrame, frames: DataFrame) -> D
         .unionByName(frames.select("source", F.col("log_time").alias("t")))
         .unionByName(records.where(finite).select("source", seconds_to_nanos("timestamp_s").alias("t")))
     )
-    return times.where(F.col("t").isNotNull()).groupBy("source").agg(F.min("t").alias("start"), F.max("t").alias("end"))
+    return times.where(F.col("t") > 0).groupBy("source").agg(F.min("t").alias("start"), F.max("t").alias("end"))
 
 
 def recording_sessions(messages: DataFrame, records: DataFrame, frames: DataFrame, gap_ns: int = SESSION_GAP_NS) -> DataFrame:
@@ -130,6 +132,21 @@ def recording_sessions(messages: DataFrame, records: DataFrame, frames: DataFram
     )
 
 
+def session_gaps(messages: DataFrame, records: DataFrame, frames: DataFrame, gap_ns: int = SESSION_GAP_NS) -> DataFrame:
+    """The time between each vehicle's consecutive sessions, and the UTC days in between on
+    which it recorded nothing. A vehicle with one session has no gap."""
+    sessions = recording_sessions(messages, records, frames, gap_ns).select("vehicle", "session_start", "session_end").distinct()
+    # One row per session of a vehicle.
+    following = F.lead("session_start").over(Window.partitionBy("vehicle").orderBy("session_start"))
+    gaps = sessions.select("vehicle", F.col("session_end").alias("gap_start"), following.alias("gap_end")).where("gap_end IS NOT NULL")
+    before, after = ns_to_date("gap_start"), ns_to_date("gap_end")
+    days = gaps.withColumn("empty_days", F.greatest(F.date_diff(after, before) - 1, F.lit(0)).cast("long"))
+    empty = F.col("empty_days") > 0
+    return days.select(
+        "*", F.when(empty, F.date_add(before, 1)).alias("first_empty_day"), F.when(empty, F.date_sub(after, 1)).alias("last_empty_day")
+    )
+
+
 # DuckDB restatements of the queries above, over views named after the tables.
 
 REPEATED_ROWS_REPORT_SQL = """
@@ -179,10 +196,19 @@ WITH t AS (SELECT source, log_time AS t FROM log_messages UNION ALL SELECT sourc
            UNION ALL SELECT source, CAST(trunc(timestamp_s * 1e9) AS BIGINT) FROM flight_records
            WHERE timestamp_s IS NOT NULL AND NOT isnan(timestamp_s) AND NOT isinf(timestamp_s)),
 r AS (SELECT source, min(t) AS s, max(t) AS e, nullif(regexp_extract(source, 'fleet/([^/]*)', 1), '') AS vehicle
-      FROM t WHERE t IS NOT NULL GROUP BY source),
+      FROM t WHERE t > 0 GROUP BY source),
 o AS (SELECT *, max(e) OVER (PARTITION BY vehicle ORDER BY s, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r),
 g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach + 60000000000 THEN 1 ELSE 0 END)
                 OVER (PARTITION BY vehicle ORDER BY s, source ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT source, vehicle, min(source) OVER w AS session, min(s) OVER w AS session_start, max(e) OVER w AS session_end
 FROM g WINDOW w AS (PARTITION BY vehicle, sid)
 """
+
+SESSION_GAPS_SQL = "WITH s AS (" + RECORDING_SESSIONS_SQL + """),
+n AS (SELECT DISTINCT vehicle, session_start, session_end FROM s),
+g AS (SELECT vehicle, session_end AS gap_start, lead(session_start) OVER (PARTITION BY vehicle ORDER BY session_start) AS gap_end FROM n),
+d AS (SELECT *, CAST(make_timestamp(gap_start // 1000) AS DATE) AS a, CAST(make_timestamp(gap_end // 1000) AS DATE) AS b FROM g WHERE gap_end IS NOT NULL)
+SELECT vehicle, gap_start, gap_end, CAST(greatest(b - a - 1, 0) AS BIGINT) AS empty_days,
+       CASE WHEN b - a > 1 THEN a + 1 END AS first_empty_day, CASE WHEN b - a > 1 THEN b - 1 END AS last_empty_day
+FROM d
+"""

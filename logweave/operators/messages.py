@@ -8,17 +8,13 @@ All inputs are DataFrames with the message envelope
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
-from logweave.session import checkpoint_root
 from logweave.sources.tables import distinct_rows, spread
 
 ORDER = ("source", "log_time", "seq")
-# Widest schema whose type table is broadcast to the cells; wider ones are joined by a
-# shuffle on the column name.
-MAX_BROADCAST_COLUMNS = 200_000
 VALUE_COLS = ("value_long", "value_double", "value_bool", "value_text")
 
 
@@ -66,8 +62,9 @@ def message_cells(messages: DataFrame) -> DataFrame:
     )
 
 
-def _cells_with_times(messages: DataFrame) -> DataFrame:
-    return P.explode_cells(decoded_messages(messages).where("valid"))
+def _all_cells(messages: DataFrame) -> DataFrame:
+    """Every leaf, copies included: a copy changes neither a first value nor a range."""
+    return P.explode_cells(decoded_rows(messages, keep=("source", "seq", "topic", "log_time")).where("valid"))
 
 
 # ----------------------------------------------------------------------------- schemas
@@ -98,7 +95,7 @@ def first_value_types(cells: DataFrame) -> DataFrame:
 
 def schema_inference(messages: DataFrame) -> DataFrame:
     """The sparse wide table's schema: every leaf column typed by its first value."""
-    return _positioned(first_value_types(_cells_with_times(messages)))
+    return _positioned(first_value_types(_all_cells(messages)))
 
 
 def widened_types(cells: DataFrame) -> DataFrame:
@@ -109,13 +106,14 @@ def widened_types(cells: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"),
         F.min("value_long").alias("lo"),
         F.max("value_long").alias("hi"),
-        F.count_if((F.col("kind") == "int") & F.col("value_long").isNull()).alias("huge"),
+        F.count_if((F.col("kind") == "int") & F.col("value_long").isNull()).alias("long"),
+        F.count_if((F.col("kind") == "int") & (F.abs("value_double") == float("inf"))).alias("huge"),
     )
     data_type = F.expr(
-        "CASE WHEN size(kinds) = 1 AND kinds[0] = 'bool' THEN 'boolean' "
+        "CASE WHEN huge > 0 THEN 'string' WHEN size(kinds) = 1 AND kinds[0] = 'bool' THEN 'boolean' "
         "WHEN size(kinds) = 1 AND kinds[0] = 'int' THEN "
-        "  CASE WHEN huge = 0 AND column LIKE '%data[%' AND lo >= 0 AND hi <= 255 THEN 'smallint' "
-        "  WHEN huge = 0 AND lo >= -2147483648 AND hi <= 2147483647 THEN 'int' ELSE 'bigint' END "
+        "  CASE WHEN long > 0 THEN 'double' WHEN column LIKE '%data[%' AND lo >= 0 AND hi <= 255 THEN 'smallint' "
+        "  WHEN lo >= -2147483648 AND hi <= 2147483647 THEN 'int' ELSE 'bigint' END "
         "WHEN array_sort(kinds) = array('float', 'int') OR (size(kinds) = 1 AND kinds[0] = 'float') THEN 'double' "
         "ELSE 'string' END"
     )
@@ -123,8 +121,9 @@ def widened_types(cells: DataFrame) -> DataFrame:
 
 
 def widened_schema(messages: DataFrame) -> DataFrame:
-    """A schema that fits every value: nulls ignored, int → bigint → double → string."""
-    return _positioned(widened_types(_cells_with_times(messages)))
+    """A schema that fits every value: nulls ignored, int → bigint → double → string. A double
+    may round a long integer; an integer beyond all doubles makes its column a string."""
+    return _positioned(widened_types(_all_cells(messages)))
 
 
 # ------------------------------------------------------------------------------ typing
@@ -161,43 +160,40 @@ def type_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def type_misfits(messages: DataFrame) -> DataFrame:
-    """Columns holding values their inferred type cannot take, with the first offender."""
-    typed, _ = converted_cells(messages)
-    bad = typed.where(~F.col("fits"))
-    out = bad.groupBy("column", "data_type").agg(
-        F.count(F.lit(1)).alias("misfits"),
-        F.min(F.struct(*ORDER)).alias("first"),
-    )
-    return out.select(
-        "column",
-        "data_type",
-        "misfits",
-        F.col("first.source").alias("first_source"),
-        F.col("first.seq").alias("first_seq"),
-    )
+def inferred_types(messages: DataFrame) -> dict[str, str]:
+    """The type of every column by its first value. The result is as wide as the wide table."""
+    return {r["column"]: r["data_type"] for r in first_value_types(_all_cells(messages)).collect()}
 
 
-def converted_cells(messages: DataFrame, types: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed cells of the sparse wide table (misfits flagged) and the decoded messages.
+def converted_messages(messages: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Messages with typed ``cells`` in place of the payload, copies included.
 
-    Inferring the types and applying them are two passes over the decoded messages, as
-    in any two-pass conversion. The decoded messages are checkpointed to the shared
-    checkpoint folder in between, so payloads are decoded once and a lost executor costs
-    no recomputation. The type table has one row per column of the wide table, so it is
-    broadcast to the cells, which keep the (source, seq) partitioning of the deduplication.
+    One scan infers the types, unless they are given, and a second one applies them where the
+    rows are read. So no payload is ever shuffled or written.
     """
-    checkpoint_root(messages.sparkSession)
-    decoded = decoded_messages(messages).checkpoint(eager=True)
-    cells = P.explode_cells(decoded.where("valid"))
-    if types is None:
-        types = first_value_types(cells)
-    types = types.select("column", "data_type")
-    # One bounded look at the type table decides how it meets the cells.
-    head = types.limit(MAX_BROADCAST_COLUMNS + 1).collect()
-    if len(head) <= MAX_BROADCAST_COLUMNS:
-        types = F.broadcast(messages.sparkSession.createDataFrame(head, "column string, data_type string"))
-    return type_cells(cells, types), decoded
+    types = inferred_types(messages) if types is None else types
+    return P.typed_cells(spread(messages.select("source", "seq", "topic", "log_time", "publish_time", "payload")), types)
+
+
+def _cells(converted: DataFrame, keep, condition, outer: bool = False) -> DataFrame:
+    explode = F.explode_outer if outer else F.explode
+    rows = converted.select(*keep, explode(F.filter("cells", condition)).alias("_c"))
+    return rows.select(*keep, *[F.col(f"_c.{c}").alias(c) for c in ("column", *VALUE_COLS)])
+
+
+def _stored(cell) -> Column:
+    return cell["fits"] & (cell["kind"] != "null")
+
+
+def type_misfits(messages: DataFrame) -> DataFrame:
+    """Columns holding values their inferred type cannot take, with the first offender."""
+    types = inferred_types(messages)
+    bad = _cells(converted_messages(messages, types), ORDER, lambda c: ~c["fits"]).select(*ORDER, "column").distinct()
+    out = bad.groupBy("column").agg(F.count(F.lit(1)).alias("misfits"), F.min(F.struct(*ORDER)).alias("first"))
+    schema = messages.sparkSession.createDataFrame(list(types.items()), "column string, data_type string")
+    return out.join(schema, "column").select(
+        "column", "data_type", "misfits", F.col("first.source").alias("first_source"), F.col("first.seq").alias("first_seq")
+    )
 
 
 def long_form(typed: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -210,24 +206,16 @@ def long_form(typed: DataFrame, decoded: DataFrame) -> DataFrame:
     )
     with_cells = keep.select("source", "seq").distinct()
     empty = decoded.select("source", "seq", "log_time", "publish_time").join(with_cells, ["source", "seq"], "left_anti")
-    empty = empty.select(
-        "source",
-        "seq",
-        "log_time",
-        "publish_time",
-        F.lit(None).cast("string").alias("column"),
-        F.lit(None).cast("long").alias("value_long"),
-        F.lit(None).cast("double").alias("value_double"),
-        F.lit(None).cast("boolean").alias("value_bool"),
-        F.lit(None).cast("string").alias("value_text"),
-    )
-    return keep.unionByName(empty)
+    return keep.unionByName(empty, allowMissingColumns=True)
 
 
 def message_log_conversion(messages: DataFrame) -> DataFrame:
-    """Messages as sparse wide rows, in long form (see :mod:`logweave.plans.convert`)."""
-    typed, decoded = converted_cells(messages)
-    return long_form(typed, decoded)
+    """Messages as sparse wide rows, in long form: a row per message and non-null fitting cell.
+
+    A message with no such cell keeps one row whose ``column`` is null. Copies of a message are
+    equal in every cell, so they collapse where they are read, before anything is shuffled.
+    """
+    return _cells(converted_messages(messages), ("source", "seq", "log_time", "publish_time"), _stored, outer=True).distinct()
 
 
 # --------------------------------------------------------------------------- alignment
@@ -258,24 +246,15 @@ def message_log_alignment(messages: DataFrame, log_files: DataFrame) -> DataFram
     Long form: one row per (vehicle, time, column); ``log_time`` is the integer field
     taken from the last message at the key that carried any cell.
     """
-    typed, _ = converted_cells(messages)
-    cells = typed.where(F.col("fits") & (F.col("kind") != "null")).where(
-        F.col("value_double").isNull() | ~F.isnan("value_double")
-    )
-    # Every kept cell also carries its message's log time as the integer field
-    # ``log_time``; the copies of one message collapse in the partial aggregation.
-    both = F.array(
-        F.struct(F.col("column"), *[F.col(c) for c in VALUE_COLS]),
-        F.struct(
-            F.lit("log_time").alias("column"),
-            F.col("log_time").alias("value_long"),
-            F.lit(None).cast("double").alias("value_double"),
-            F.lit(None).cast("boolean").alias("value_bool"),
-            F.lit(None).cast("string").alias("value_text"),
-        ),
-    )
-    cells = cells.select("source", "seq", "log_time", F.col("publish_time").alias("time"), F.explode(both).alias("_c"))
-    cells = cells.select("source", "seq", "log_time", "time", *[F.col(f"_c.{c}").alias(c) for c in ("column", *VALUE_COLS)])
+    keep = ("source", "seq", "log_time", "publish_time")
+    present = lambda c: _stored(c) & (c["value_double"].isNull() | ~F.isnan(c["value_double"]))
+    # Every message with a cell also carries its log time as one more cell.
+    log_time = F.array(F.struct(
+        F.lit("log_time").alias("column"), F.lit("int").alias("kind"), F.lit(True).alias("fits"), F.col("log_time").alias("value_long"),
+        F.lit(None).cast("double").alias("value_double"), F.lit(None).cast("boolean").alias("value_bool"), F.lit(None).cast("string").alias("value_text"),
+    ))
+    converted = converted_messages(messages).select(*keep, F.filter("cells", present).alias("cells")).where(F.size("cells") > 0)
+    cells = _cells(converted.withColumn("cells", F.concat("cells", log_time)), keep, present).withColumnRenamed("publish_time", "time")
     tagged = tag_vehicle(cells, log_files)
     return last_value_merge(tagged, ["vehicle", "time"], ["source", "log_time", "seq"])
 

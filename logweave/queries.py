@@ -207,6 +207,11 @@ def recording_sessions(spark: SparkSession, root: str) -> DataFrame:
     return catalog.recording_sessions(t.log_messages, t.flight_records, t.sensor_frames)
 
 
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.session_gaps(t.log_messages, t.flight_records, t.sensor_frames)
+
+
 # ---------------------------------------------------------------------- CAN and serial
 
 

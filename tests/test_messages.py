@@ -6,6 +6,8 @@ import pytest
 
 from logweave import queries
 from logweave.functions.payload import decode_text
+from logweave.operators import messages
+from logweave.sources.tables import MESSAGE_SCHEMA
 
 
 def walk(spark, folder):
@@ -146,7 +148,7 @@ def test_widened_schema_fits_every_value(spark, sample):
             elif None not in vals and all(-(2**31) <= v < 2**31 for v in vals):
                 t = "int"
             else:
-                t = "bigint"
+                t = "double" if None in vals else "bigint"
         elif ks <= {"int", "float"}:
             t = "double"
         else:
@@ -195,3 +197,50 @@ def test_sensor_quantiles_are_true_readings_near_their_rank(spark, sample):
             target = m.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_widened_types_of_long_integers(spark):
+    """Made-up payloads: integers within 64 bits, beyond them, and beyond every double."""
+    texts = [
+        b'{"a":1,"b":4294967296,"c":18446744073709551616,"d":1' + b"0" * 400 + b',"data":[1],"e":null}',
+        b'{"a":2,"b":1,"c":1,"d":1.5,"data":[99999999999999999999],"e":null}',
+    ]
+    rows = [("s", i, "t", i, i, text) for i, text in enumerate(texts)]
+    got = {r.column: r.data_type for r in messages.widened_schema(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert got == {
+        "log_time": "bigint", "publish_time": "bigint", "t/a": "int", "t/b": "bigint", "t/c": "double", "t/d": "string",
+        "t/data[0]": "double", "t/e": "string",
+    }
+
+
+def test_message_cells(spark, sample):
+    folder, msgs = sample
+    got = {(r.source, r.seq, r.column): tuple(r)[4:] for r in queries.message_cells(spark, folder).collect()}
+    want = {}
+    for r, _, cells in msgs:
+        for column, kind, n, x, flag, words in cells:
+            want[r.source, r.seq, column] = (kind, n, x if kind == "float" else None, flag, words)
+    assert str(sorted(got.items())) == str(sorted(want.items()))
+
+
+def test_type_misfits(spark, sample):
+    folder, msgs = sample
+    types, want = first_types(msgs), {}
+    for r, _, cells in msgs:
+        for column, kind, n, *_ in cells:
+            if not fits(types[column], kind, n):
+                count, first = want.get(column, (0, None))
+                at = (r.source, r.log_time, r.seq)
+                want[column] = (count + 1, min(first or at, at))
+    got = {r.column: (r.data_type, r.misfits, r.first_source, r.first_seq) for r in queries.type_misfits(spark, folder).collect()}
+    assert got == {c: (types[c], n, first[0], first[2]) for c, (n, first) in want.items()}
+
+
+def test_recording_summary(spark, sample):
+    folder, msgs = sample
+    want = {}
+    for r, valid, _ in msgs:
+        n, topics, bad, times = want.get(r.source, (0, set(), 0, []))
+        want[r.source] = (n + 1, topics | {r.topic}, bad + (not valid), [*times, r.log_time])
+    got = {r.source: (r.messages, r.topics, r.invalid, r.first_time, r.last_time) for r in queries.recording_summary(spark, folder).collect()}
+    assert got == {s: (n, len(topics), bad, min(times), max(times)) for s, (n, topics, bad, times) in want.items()}

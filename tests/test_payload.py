@@ -87,3 +87,21 @@ def test_odd_payloads_among_good_ones_do_not_stop_a_job(spark):
     got = P.decode_payloads(messages).select("seq", "valid", P.number_at("x/y").alias("xy"), P.number_at("value_raw").alias("raw")).collect()
     assert all(r.valid for r in got)
     assert {r.seq: (r.xy, r.raw) for r in got if r.seq > 2} == {3: (3.0, None), 4: (None, 1.5)}
+
+
+@pytest.mark.parametrize("method", ["exact", "variant"])
+def test_deep_objects_and_long_integers_are_valid(spark, method):
+    """Made-up payloads that a parser with limits would refuse."""
+    deep = b'{"a":' * 1200 + b"1" + b"}" * 1200
+    long = b'{"n":' + b"7" * 5001 + b',"q":[[' + b"8" * 5001 + b"]]}"
+    (a, b, c) = decode(spark, [deep, long, b'{"a":' * 50_000 + b"1" + b"}" * 50_000], method)
+    assert a[0] and [(k, v.value_long) for k, v in a[1].items()] == [("/".join("a" * 1200), 1)]
+    assert b[0] and b[1]["n"].kind == "int" and b[1]["n"].value_long is None and b[1]["n"].value_double == float("inf")
+    assert b[1]["q[0]"].value_text == "[" + "8" * 5001 + "]"
+    assert c == (False, None)
+
+
+def test_validity_of_deep_objects_and_long_integers(spark):
+    deep = b'{"a":' * 1200 + b"1" + b"}" * 1200
+    df = spark.createDataFrame([(deep,), (b'{"n":' + b"7" * 5001 + b"}",), (b"{" * 3000,)], "payload binary")
+    assert [r.valid for r in P.payload_validity_flag(df).collect()] == [True, True, False]
