@@ -158,12 +158,17 @@ def flight_log_load(records: DataFrame, log_files: DataFrame) -> DataFrame:
     Points of one vehicle from different files that land on the same type and time merge
     field by field; the last record by ``(source, seq)`` wins.
     """
-    pts = tag_vehicle(point_fields(records), log_files)
+    return merged_points(tag_vehicle(point_fields(records), log_files))
+
+
+def merged_points(fields: DataFrame, *counts: Column) -> DataFrame:
+    """Tagged point fields merged by (measurement, vehicle, time, field): the last value by
+    ``(source, seq, pos)`` wins. ``counts`` are further aggregates over all merged values."""
     winner = F.max_by(F.struct("kind", *POINT_VALUES), F.struct("source", "seq", "pos")).alias("_w")
-    merged = pts.groupBy("measurement", "vehicle", "time", "field").agg(winner)
+    merged = fields.groupBy("measurement", "vehicle", "time", "field").agg(winner, *counts)
     return merged.select(
-        "measurement", "vehicle", "time", "field", F.col("_w.kind").alias("kind"),
-        *[F.col(f"_w.{c}").alias(c) for c in POINT_VALUES],
+        "measurement", "vehicle", "time", "field", F.col("_w.kind").alias("kind"), *[F.col(f"_w.{c}").alias(c) for c in POINT_VALUES],
+        *[c for c in merged.columns if c not in ("measurement", "vehicle", "time", "field", "_w")],
     )
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
+from logweave.functions.scan import prefix_scan, with_block
+from logweave.functions.times import NS_PER_SECOND, floor_div
+from logweave.session import materialize
 from logweave.sources.tables import distinct_rows, spread
 
 ORDER = ("source", "log_time", "seq")
@@ -240,25 +243,68 @@ def last_value_merge(cells: DataFrame, key: list[str], order: list[str]) -> Data
     return merged.select(*key, "column", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLS])
 
 
-def message_log_alignment(messages: DataFrame, log_files: DataFrame) -> DataFrame:
-    """What each vehicle reported, merged to one row per vehicle and publish time.
-
-    Long form: one row per (vehicle, time, column); ``log_time`` is the integer field
-    taken from the last message at the key that carried any cell.
-    """
+def point_cells(messages: DataFrame, empty: bool = False) -> DataFrame:
+    """What messages add to points at their publish time: a row per message and cell that is
+    neither null nor NaN, copies included. Every message with such a cell, or with ``empty``
+    every message, also gives its ``log_time`` as an integer field."""
     keep = ("source", "seq", "log_time", "publish_time")
     present = lambda c: _stored(c) & (c["value_double"].isNull() | ~F.isnan(c["value_double"]))
-    # Every message with a cell also carries its log time as one more cell.
     log_time = F.array(F.struct(
         F.lit("log_time").alias("column"), F.lit("int").alias("kind"), F.lit(True).alias("fits"), F.col("log_time").alias("value_long"),
         F.lit(None).cast("double").alias("value_double"), F.lit(None).cast("boolean").alias("value_bool"), F.lit(None).cast("string").alias("value_text"),
     ))
-    converted = converted_messages(messages).select(*keep, F.filter("cells", present).alias("cells")).where(F.size("cells") > 0)
-    cells = _cells(converted.withColumn("cells", F.concat("cells", log_time)), keep, present).withColumnRenamed("publish_time", "time")
+    converted = converted_messages(messages).select(*keep, F.filter("cells", present).alias("cells"))
+    if not empty:
+        converted = converted.where(F.size("cells") > 0)
+    cells = F.concat(F.coalesce("cells", F.array().cast(P.CELLS)), log_time)
+    return _cells(converted.withColumn("cells", cells), keep, present).withColumnRenamed("publish_time", "time")
+
+
+def message_log_alignment(messages: DataFrame, log_files: DataFrame) -> DataFrame:
+    """What each vehicle reported, merged to one row per vehicle and publish time.
+
+    Long form: one row per (vehicle, time, column); ``log_time`` is the integer field
+    taken from the last message at the key that carried any cell.
+    """
+    cells = point_cells(messages)
     tagged = tag_vehicle(cells, log_files)
     return last_value_merge(tagged, ["vehicle", "time"], ["source", "log_time", "seq"])
 
 
+# ------------------------------------------------------------------------- state by second
+
+# Seconds of one source that a window numbers together.
+SECONDS_SPAN = 4096
+
+
+def state_timeline(messages: DataFrame) -> DataFrame:
+    """The full state of each recording, second by second: for every second with a message, the
+    last known value of each column and its age at the end of that second.
+
+    Cells are first reduced to the last one per column and second. Each then holds until the next
+    one of its column, so it is spread over the numbers of the seconds in between. The seconds of
+    a source are numbered in blocks, so a recording may be longer than a task can hold.
+    """
+    seconds = messages.select("source", floor_div("log_time", NS_PER_SECOND).alias("second")).distinct()
+    numbered = prefix_scan(with_block(seconds, "second", SECONDS_SPAN), ["source"], ["second"], F.lit(1).cast("long"), "number", op="sum")
+    numbered = materialize(numbered.select("source", "second", "number"))
+    last = numbered.groupBy("source").agg(F.max("number").alias("last_number"))
+
+    cells = _cells(converted_messages(messages), ("source", "seq", "log_time"), _stored)
+    newest = F.max_by(F.struct("log_time", *VALUE_COLS), F.struct("log_time", "seq")).alias("cell")
+    known = cells.groupBy("source", "column", floor_div("log_time", NS_PER_SECOND).alias("second")).agg(newest)
+    # At most one row per second of a recording.
+    following = F.lead("number").over(Window.partitionBy("source", "column").orderBy("number"))
+    held = known.join(numbered.join(last, "source"), ["source", "second"]).select(
+        "source", "column", "cell", "number", F.coalesce(following - 1, "last_number").alias("until")
+    )
+    spread_out = held.select("source", "column", "cell", F.explode(F.sequence("number", "until")).alias("number"))
+    return spread_out.join(numbered, ["source", "number"]).select(
+        "source", "second", "column", *[F.col(f"cell.{c}").alias(c) for c in VALUE_COLS],
+        ((F.col("second") + 1) * F.lit(NS_PER_SECOND) - F.col("cell.log_time")).alias("age_ns"),
+    )
+
+
 # ---------------------------------------------------------------------------- summaries
 
 

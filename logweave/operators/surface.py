@@ -1,31 +1,35 @@
-"""The query surface: stored measurements registered as tables for a user's SQL."""
+"""The query surface: every stored measurement is a table for a user's SQL."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logweave.operators import flight, frames, points
+from logweave.sources.store import MeasurementStore
+
+
+def load_measurements(
+    spark: SparkSession, root: str, flight_records: DataFrame, sensor_frames: DataFrame, point_writes: DataFrame, log_files: DataFrame
+) -> list[str]:
+    """Store all measurements under ``root`` and register them; returns the names of the tables.
+
+    SQL that names one table then reads only that one, and of it only the columns it uses.
+    """
+    fleet, written = MeasurementStore(spark, f"{root}/fleet"), MeasurementStore(spark, f"{root}/points")
+    wide = frames.wide_table_load(sensor_frames, log_files).withColumnRenamed("column", "field").withColumn("measurement", F.lit("sensor_data"))
+    fleet.load(flight.flight_log_load(flight_records, log_files).drop("kind").unionByName(wide, allowMissingColumns=True))
+    stored = points.point_store_upsert(point_writes).withColumn("measurement", F.concat_ws(".", "database", "measurement"))
+    written.load(stored)
+    return [*fleet.register().values(), *written.register().values()]
+
 
-# Default question over the stored measurements: rows and fields per table, as a load check.
-DEFAULT_SQL = """
-SELECT 'flight' AS store, measurement, COUNT(DISTINCT named_struct('v', vehicle, 't', time)) AS points, COUNT(DISTINCT field) AS fields
-FROM flight_points GROUP BY measurement
-UNION ALL
-SELECT 'frames' AS store, 'sensor_frames' AS measurement, COUNT(DISTINCT named_struct('v', vehicle, 't', time)) AS points,
-       COUNT(DISTINCT `column`) AS fields
-FROM frame_points
-UNION ALL
-SELECT concat('store:', database) AS store, measurement, COUNT(DISTINCT named_struct('v', vehicle, 't', time)) AS points,
-       COUNT(DISTINCT field) AS fields
-FROM store_points GROUP BY database, measurement
-"""
-
-
-def register_measurements(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Expose each stored measurement frame to SQL under its name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
-def sql_over_measurements(spark: SparkSession, tables: dict[str, DataFrame], sql: str = DEFAULT_SQL) -> DataFrame:
-    """Register the stored measurements and run ``sql`` over them with Spark SQL."""
-    register_measurements(spark, tables)
-    return spark.sql(sql)
+def table_summary_sql(tables: Sequence[str]) -> str:
+    """SQL for the rows and the range of times of every table."""
+    parts = []
+    for table in tables:
+        name, quoted = table.replace("\\", "\\\\").replace("'", "\\'"), table.replace("`", "``")
+        parts.append(f"SELECT '{name}' AS measurement, count(*) AS points, min(time) AS first_time, max(time) AS last_time FROM `{quoted}`")
+    return "\nUNION ALL\n".join(parts)

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.operators import catalog, flight, frames, motion, points, quality, sensors, signals, surface, text
 from logweave.operators import messages as msg
 from logweave.operators import timing
+from logweave.plans import fleet_store, jobs
 from logweave.session import fresh_dir
+from logweave.sources.store import MeasurementStore
 from logweave.sources.tables import Tables, read_stream
 from logweave.streaming import ingest
 
@@ -51,6 +53,17 @@ def message_log_alignment(spark: SparkSession, root: str) -> DataFrame:
     return msg.message_log_alignment(t.log_messages, t.log_files)
 
 
+def wide_table_conversion_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sparse wide table of all messages, read it back and list what it holds."""
+    path = fresh_dir(spark, "wide-table")
+    jobs.convert_message_logs(spark, Tables(spark, root).log_messages, path)
+    return frames.stored_cells(spark.read.parquet(path)).select("source", "seq", "column", "position", "data_type", *frames.VALUE_COLS)
+
+
+def state_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return msg.state_timeline(Tables(spark, root).log_messages)
+
+
 def recording_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return msg.recording_summary(t.log_messages, t.log_files)
@@ -299,18 +312,22 @@ def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- query surface
 
 
-def stored_measurements(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The loaded stores of a tables root, by view name."""
+def fleet_store_build(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return {
-        "flight_points": flight.flight_log_load(t.flight_records, t.log_files),
-        "frame_points": frames.wide_table_load(t.sensor_frames, t.log_files),
-        "store_points": points.point_store_upsert(t.point_writes),
-    }
+    store = MeasurementStore(spark, fresh_dir(spark, "fleet-store"))
+    return fleet_store.build_fleet_store(store, t.log_files, t.log_messages, t.flight_records, t.sensor_frames)
+
 
+def sql_over_measurements(spark: SparkSession, root: str, sql: str | None = None) -> DataFrame:
+    """Load flight logs, sparse wide frames and the point store, and run ``sql`` over them.
 
-def sql_over_measurements(spark: SparkSession, root: str, sql: str = surface.DEFAULT_SQL) -> DataFrame:
-    return surface.sql_over_measurements(spark, stored_measurements(spark, root), sql)
+    Every flight message type is a table of its own name, the frames are ``sensor_data``, and a
+    stored measurement is named after its database, as in ```fc_logs.IMU```. Without ``sql``, the
+    rows and the time range of every table are returned.
+    """
+    t = Tables(spark, root)
+    loaded = surface.load_measurements(spark, fresh_dir(spark, "measurements"), t.flight_records, t.sensor_frames, t.point_writes, t.log_files)
+    return spark.sql(surface.table_summary_sql(loaded) if sql is None else sql)
 
 
 # ------------------------------------------------------------------------- streaming
