@@ -138,14 +138,13 @@ def point_fields(records: DataFrame) -> DataFrame:
     exploded = with_fields.select(
         "source", "seq", "measurement", F.col("unique_time").alias("time"), F.posexplode("kept").alias("pos", "f")
     )
+    return field_values(exploded)
+
+
+def field_values(exploded: DataFrame) -> DataFrame:
+    """A row per record and field ``f``, with the value in the slot of its kind."""
     return exploded.select(
-        "source",
-        "seq",
-        "measurement",
-        "time",
-        "pos",
-        F.col("f.name").alias("field"),
-        F.col("f.kind").alias("kind"),
+        "source", "seq", "measurement", "time", "pos", F.col("f.name").alias("field"), F.col("f.kind").alias("kind"),
         F.when(F.col("f.kind") == "float", F.col("f.num")).alias("value_double"),
         F.when(F.col("f.kind") == "int", F.col("f.whole")).alias("value_long"),
         F.when(F.col("f.kind") == "string", F.col("f.text")).alias("value_text"),

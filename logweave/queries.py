@@ -16,6 +16,7 @@ from logweave.operators import messages as msg
 from logweave.operators import timing
 from logweave.plans import fleet_store, jobs
 from logweave.session import fresh_dir
+from logweave.sources.point_store import PointStore
 from logweave.sources.store import MeasurementStore
 from logweave.sources.tables import Tables, read_stream
 from logweave.streaming import ingest
@@ -149,6 +150,19 @@ def point_store_upsert(spark: SparkSession, root: str) -> DataFrame:
     return points.point_store_upsert(Tables(spark, root).point_writes)
 
 
+def store_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    return points.store_change_feed(Tables(spark, root).point_writes)
+
+
+def store_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a point store with all write batches, compact it and report what is left."""
+    writes = Tables(spark, root).point_writes
+    store = PointStore(spark, fresh_dir(spark, "point-store"))
+    store.append(writes)
+    store.compact()
+    return points.compaction_report(writes, store.compacted())
+
+
 def latest_field_values(spark: SparkSession, root: str) -> DataFrame:
     return points.latest_field_values(Tables(spark, root).point_writes)
 
@@ -363,7 +377,7 @@ def point_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the write batches into a store and return the stored points."""
     out, ckpt = _stream_dirs(spark, "point-stream-upsert")
     ingest.run_until_caught_up(ingest.point_stream_upsert(read_stream(spark, root, "point_writes"), out, ckpt))
-    return ingest.read_point_store(spark, out)
+    return PointStore(spark, out).read()
 
 
 def frame_stream_merge(spark: SparkSession, root: str) -> DataFrame:
