@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import catalog, flight, frames, motion, points, quality, sensors, signals, surface, text
+from logweave.operators import catalog, flight, flight_review, frames, motion, points, quality, sensors, signals, surface, text
 from logweave.operators import messages as msg
 from logweave.operators import timing
 from logweave.plans import fleet_store, jobs
@@ -143,6 +143,24 @@ def describe_measurements(spark: SparkSession, root: str) -> DataFrame:
     return flight.describe_measurements(flight_log_load(spark, root))
 
 
+def flight_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return flight_review.flight_report(t.flight_records, t.log_files)
+
+
+def flight_event_context(spark: SparkSession, root: str) -> DataFrame:
+    return flight_review.flight_event_context(Tables(spark, root).flight_records)
+
+
+def flight_parameter_changes(spark: SparkSession, root: str) -> DataFrame:
+    return flight_review.flight_parameter_changes(Tables(spark, root).flight_records)
+
+
+def fleet_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return flight_review.fleet_report(t.vehicles, t.log_messages, t.flight_records, t.sensor_frames, t.signal_layouts)
+
+
 # ----------------------------------------------------------------------- point store
 
 
