@@ -32,6 +32,14 @@ from logweave.session import ship_package
 PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _ASCII = re.compile(PATTERN.replace(r"\p{L}+", "[A-Za-z]+").replace(r"\p{L}", "A-Za-z").replace(r"\p{N}+", "[0-9]+").replace(r"\p{N}", "0-9"), re.ASCII)
 
+# The same again for texts of characters up to U+02AF, with their letters, numbers and white
+# space named one by one.
+_LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ʯ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+_LATIN = re.compile(
+    rf" ?[{_LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
+_LATIN_TEXT = re.compile("[\0-ʯ]*")
+
 # Unicode versions class the characters of these ranges alike; texts with others are parted
 # by the tokenizer file's own rules.
 _STABLE = regex.compile(r"[\u0000-\u0557\u2010-\u2064\u3000-\u9FA5\uAC00-\uD7A3]*")
@@ -204,6 +212,8 @@ class BytePairCodec:
     def _plain(self, text: str) -> list[str]:
         if text.isascii():
             return _ASCII.findall(text)
+        if _LATIN_TEXT.fullmatch(text):
+            return _LATIN.findall(text)
         if _STABLE.fullmatch(text):
             return self._pattern.findall(text)
         if self._own_splitter is None:

@@ -12,6 +12,8 @@ the files, so a lost executor leaves no partial shard behind.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.bpe import BytePairCodec, pack
+from logweave.llm.joins import broadcast_if_small
 from logweave.session import ship_package
 
 #: A shard is closed once it has so many tokens; a longer document fills one alone.
 SHARD_TOKENS = 1 << 22
 _BLOCK = 512
 _CHUNK_CHARS = 2_000_000
-_SHARD = "first_doc long, docs array<long>, lengths array<long>, n_tokens long, planes array<binary>, ones array<binary>"
+_SHARD = "shard string, first_doc long, docs array<long>, lengths array<long>, n_tokens long, planes array<binary>, ones array<binary>"
 
 
 class WaveletMatrix:
@@ -116,9 +119,11 @@ class WaveletMatrix:
 
 
 class _LibraryCodec(BytePairCodec):
-    """Has the tokenizers library encode each new word; merges never cross words."""
+    """Has the tokenizers library encode new words; merges never cross words."""
 
     def __init__(self, spec: str):
+        # A task has one core; the library's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         super().__init__(spec)
@@ -127,8 +132,20 @@ class _LibraryCodec(BytePairCodec):
         self._library.no_padding()
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        return [pack(e.ids) for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        """One line of text per word. A line break is a token of its own and parts the results,
+        so the library is called once for many words; words of white space are encoded alone."""
+        lines, packed = [], {}
+        for word in words:
+            if word[-1:].isspace() or not word.isascii() and word.decode()[-1].isspace():
+                packed[word] = pack(self._library.encode(word.decode(), add_special_tokens=False).ids)
+            else:
+                lines.append(word)
+        if lines:
+            text = b"\n".join(lines).decode()
+            ids = np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, breaks = ids.tobytes(), (4 * np.flatnonzero(ids == self.ids[b"\n"])).tolist()
+            packed.update(zip(lines, map(data.__getitem__, map(slice, [0, *[b + 4 for b in breaks]], [*breaks, len(data)]))))
+        return [packed[word] for word in words]
 
 
 @lru_cache(maxsize=2)
@@ -143,11 +160,11 @@ def _shards(spec, end_id: int, shard_tokens: int):
         def shard() -> pa.RecordBatch:
             matrix = WaveletMatrix.build(np.frombuffer(b"".join(encoded), dtype="<u4"))
             row = {
-                "first_doc": ids[0], "docs": ids, "lengths": [len(x) // 4 for x in encoded], "n_tokens": matrix.size,
+                "shard": uuid.uuid4().hex, "first_doc": ids[0], "docs": ids, "lengths": [len(x) // 4 for x in encoded], "n_tokens": matrix.size,
                 "planes": [p.tobytes() for p in matrix.planes], "ones": [o.tobytes() for o in matrix.ones],
             }
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("first_doc", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+                ("shard", pa.string()), ("first_doc", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                 ("n_tokens", pa.int64()), ("planes", pa.list_(pa.binary())), ("ones", pa.list_(pa.binary())),
             ]))
 
@@ -202,10 +219,11 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_start(spark: SparkSession, path: str) -> DataFrame:
     """The shards with the number of tokens before each; the window holds a row per shard."""
     shards = spark.read.schema(_SHARD).parquet(path)
-    place = F.struct("first_doc", F.element_at("docs", -1), "n_tokens", F.xxhash64("lengths"))
-    before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select(place.alias("place"), "n_tokens").select("place", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return shards.withColumn("place", place).join(F.broadcast(starts), "place").drop("place")
+    place = ("first_doc", "last_doc", "shard")
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = shards.select("first_doc", F.element_at("docs", -1).alias("last_doc"), "shard", "n_tokens")
+    starts = ordered.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    return shards.join(broadcast_if_small(starts), "shard")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -9,10 +9,11 @@ from math import comb
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from logweave.llm.bpe import BytePairCodec, TextCodec
+from logweave.llm.bpe import _LATIN, PATTERN, BytePairCodec, TextCodec
 from logweave.llm.joins import connected_components
 from logweave.llm.mixing import mix_documents, mixing_plan, place_of, source_targets, with_plan
 from logweave.llm.near_duplicates import COORDINATES, least_matches, near_duplicates
@@ -53,6 +54,14 @@ def texts_of(df):
     return {r.doc_id: r.text or "" for r in df.select("doc_id", "text").collect()}
 
 
+def test_latin_texts_are_parted_by_the_same_rules():
+    pattern, rng = regex.compile(PATTERN), random.Random(8)
+    letters = [chr(c) for c in range(0x2B0)]
+    for _ in range(20_000):
+        text = "".join(rng.choice(letters if rng.random() < 0.5 else " '\nstremvld1a.\xa0²é") for _ in range(20))
+        assert pattern.findall(text) == _LATIN.findall(text)
+
+
 def test_bpe_equals_the_library(spark, docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(tokenizer_file())

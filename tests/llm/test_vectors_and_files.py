@@ -72,3 +72,11 @@ def test_revisits_find_the_latest_earlier_response(spark):
     assert merged == {"etag": "W/one", "age": "7", "content-length": "9"}
     assert resolve_revisits(table.where("record_id < 0")).count() == 0
     assert spark.range(1).select(canonical_url(F.lit("HTTPS://u@Ex.org:443")).alias("u")).first().u == "https://ex.org/"
+
+
+def test_repeated_rows_come_back_once_each(spark, tmp_path):
+    """Equal documents that each fill a shard of their own."""
+    table = spark.createDataFrame([(1, "one two three four five")] * 3 + [(None, None), (0, "a\n\n b 's  ''s \u3000x")], "doc_id long, text string")
+    write_token_files(table, f"{tmp_path}/files", tokenizer_file(), shard_tokens=3)
+    got = sorted((r.start, r.n_tokens) for r in read_token_files(spark, f"{tmp_path}/files").collect())
+    assert len(got) == 5 and [a + n for a, n in got][:-1] == [a for a, _ in got][1:]
