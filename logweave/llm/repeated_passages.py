@@ -210,9 +210,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         .join(spans, ["id", "mark"], "left")
         .select("row", "copy", "spans", F.coalesce(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.array().cast("array<string>")).alias("words"))
     )
-    spans = F.when(F.col("copy") & (F.size("words") >= size), everything).otherwise(F.col("spans"))
-    inside = lambda i: F.exists("spans", lambda s: (s["from"] <= i) & (i < s["to"]))
-    kept = F.when(F.col("spans").isNull(), F.col("words")).otherwise(F.filter("words", lambda w, i: ~inside(i)))
+    spans = F.when(F.col("copy") & (F.size("words") >= size), everything).otherwise(F.array_sort("spans"))
+    # What stands before, between and after the spans, which are in order and apart.
+    n = F.size("words")
+    ends = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: F.least(s["to"], n)))
+    starts = F.concat(F.transform("spans", lambda s: F.least(s["from"], n)), F.array(n))
+    between = F.zip_with(ends, starts, lambda end, start: F.slice("words", end + 1, F.greatest(start - end, F.lit(0))))
+    kept = F.when(F.col("spans").isNull(), F.col("words")).otherwise(F.flatten(between))
     return found.withColumn("spans", spans).withColumn("kept", kept).select(
         "row", F.size("words").cast("long").alias("n_words"),
         (F.size("words") - F.size("kept")).cast("long").alias("n_removed"), F.array_join("kept", " ").alias("kept_text"),
