@@ -1,8 +1,8 @@
 """Ready-made queries over a tables root.
 
-Each function takes a session and the folder holding the fleet tables and returns a lazy
-DataFrame; nothing runs until the caller acts on it. The DataFrame functions they wrap
-live in :mod:`logweave.operators` and take frames, so they work on any source.
+Each function takes a session and the folder holding the fleet tables and returns a DataFrame.
+Some run jobs before they return, to infer a schema or to write a store. The DataFrame functions
+they wrap live in :mod:`logweave.operators` and take frames, so they work on any source.
 """
 
 from __future__ import annotations
