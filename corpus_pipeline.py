@@ -25,6 +25,7 @@ SIMILAR = 80
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that any quality rule rejects go; a null text counts as empty and goes too."""
     return good_documents(docs)
 
 
@@ -37,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A text without repeats stays as it is; ``n_chars`` follows the text."""
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
-    cut = remove_repeats(docs).select("row.*", text.alias("cut_text")).withColumn("text", F.col("cut_text"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return remove_repeats(docs).select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
