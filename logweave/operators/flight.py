@@ -82,7 +82,7 @@ def unique_times(records: DataFrame, span: int = SEQ_SPAN) -> DataFrame:
 
 def monotonic_time(records: DataFrame) -> DataFrame:
     """Per kept record: its nanosecond time, the unique time and the shift applied."""
-    u = unique_times(timed_records(records).select("source", "seq", "measurement", "t"))
+    u = unique_times(timed_records(records.select("source", "seq", "measurement", "timestamp_s")).drop("timestamp_s"))
     return u.select(
         "source",
         "seq",
