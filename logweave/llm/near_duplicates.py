@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.joins import broadcast_if_small, connected_components
+from logweave.llm.joins import broadcast_if_small, connected_components, joined_components, written
 from logweave.llm.words import mix, word_hashes
 from logweave.session import materialize, ship_package
 
@@ -144,25 +144,31 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sets = materialize(texts.join(involved, "id", "left_semi").mapInArrow(_with_sets, "id long, shingles binary"))
     signatures = heads.join(involved, "id", "left_semi")
 
-    def agreements(pairs: DataFrame) -> DataFrame:
+    def agreements(pairs: DataFrame, most: bool = False) -> DataFrame:
         agree = F.size(F.array_intersect("signature_a", "signature_b"))
-        return _with_columns_of(pairs, signatures, "signature").select("a", "b", agree.alias("agree"))
+        return _with_columns_of(pairs, signatures, "signature", most).select("a", "b", agree.alias("agree"))
 
-    def confirmed(counted: DataFrame) -> DataFrame:
-        pairs = counted.where(F.col("agree") >= matches).select("a", "b")
-        return materialize(_with_columns_of(pairs, sets, "shingles").mapInArrow(_similar(percent), "a long, b long"))
+    def enough(counted: DataFrame) -> DataFrame:
+        return counted.where(F.col("agree") >= matches).select("a", "b")
+
+    def confirmed(pairs: DataFrame, most: bool = False) -> DataFrame:
+        return written(_with_columns_of(pairs, sets, "shingles", most).mapInArrow(_similar(percent), "a long, b long"))[0]
 
     to_head = posted.where("id <> list_head").select(F.col("id").alias("a"), F.col("list_head").alias("b")).distinct()
-    counted = materialize(agreements(to_head))
-    links = confirmed(counted.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best")).select("a", "best.b", "best.agree"))
-    labels = connected_components(links)
-    links = links.union(confirmed(_apart(counted, labels)))
-    labels = connected_components(links)
-    chosen = materialize(_common_heads(counted))
-    links = links.union(confirmed(agreements(_pairs_of_one_head(chosen, labels, sets, percent))))
-    labels = connected_components(links)
-    links = links.union(confirmed(agreements(_pairs_apart(posted, chosen, labels, _sizes(sets), signatures, percent, matches))))
-    labels = connected_components(links)
+    counted, _ = written(agreements(to_head, most=True))
+    nearest = counted.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("best")).select("a", "best.b", "best.agree")
+    labels = connected_components(confirmed(enough(nearest), most=True))
+    # Every further step looks only at what is still apart, and is left out if nothing is.
+    rest, n = written(_apart(enough(counted), labels))
+    if n:
+        labels = joined_components(labels, confirmed(rest))
+    chosen, _ = written(_common_heads(counted))
+    pairs = _pairs_of_one_head(chosen, labels, sets, percent)
+    if pairs is not None:
+        labels = joined_components(labels, confirmed(written(enough(agreements(written(pairs)[0])))[0]))
+    pairs = _pairs_apart(posted, chosen, labels, sets, signatures, percent, matches)
+    if pairs is not None:
+        labels = joined_components(labels, confirmed(written(pairs)[0]))
 
     found = signed.join(classes, ["high", "low"], "left").join(labels.withColumnRenamed("id", "head"), "head", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "head")).otherwise(F.col("id"))
@@ -194,7 +200,12 @@ def _postings(heads: DataFrame, matches: int) -> DataFrame:
     return posted.join(list_heads, "value").select("id", "value", "list_head")
 
 
-def _with_columns_of(pairs: DataFrame, records: DataFrame, column: str) -> DataFrame:
+def _with_columns_of(pairs: DataFrame, records: DataFrame, column: str, most: bool = False) -> DataFrame:
+    """``column`` of both records of every pair. Unless ``most`` records are in pairs, the others
+    are left where they are."""
+    if not most:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        records = records.join(broadcast_if_small(ends), "id", "left_semi")
     for side in ("a", "b"):
         pairs = pairs.join(records.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
     return pairs.select("a", "b", f"{column}_a", f"{column}_b")
@@ -227,9 +238,9 @@ def _common_heads(counted: DataFrame) -> DataFrame:
     return counted.join(followers, "b", "left").groupBy("a").agg(F.max_by("b", order).alias("b"))
 
 
-def _pairs_of_one_head(heads: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_of_one_head(heads: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Pairs of documents with the same of the chosen ``heads`` that are not yet connected and may be
-    similar.
+    similar; None if all documents are connected with their heads.
 
     Let ``away`` be the shingles that only one of a document and its head has. Two documents
     differ in ``away_a + away_b - 2 * both`` shingles, where ``both`` are in either ``away``.
@@ -242,7 +253,9 @@ def _pairs_of_one_head(heads: DataFrame, labels: DataFrame, sets: DataFrame, per
         "a", "b", F.coalesce("label_a", "a").alias("label"), (F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).alias("far")
     )
     split = labelled.where("far").select("b").distinct()
-    members = materialize(labelled.join(split, "b", "left_semi"))
+    members, n = written(labelled.join(split, "b", "left_semi"))
+    if not n:
+        return None
     away = materialize(_with_columns_of(members.select("a", "b"), sets, "shingles").mapInArrow(
         _departures, "id long, head long, n long, n_head long, away array<long>"
     ))
@@ -268,16 +281,22 @@ def _pairs_of_one_head(heads: DataFrame, labels: DataFrame, sets: DataFrame, per
 
 
 def _pairs_apart(
-    posted: DataFrame, heads: DataFrame, labels: DataFrame, sizes: DataFrame, signatures: DataFrame, percent: int, matches: int,
-) -> DataFrame:
+    posted: DataFrame, heads: DataFrame, labels: DataFrame, sets: DataFrame, signatures: DataFrame, percent: int, matches: int,
+) -> DataFrame | None:
     """All pairs of documents that share a list but not their chosen head, are not yet
-    connected, and have enough shingles in common with any others to reach the similarity."""
+    connected, and have enough shingles in common with any others to reach the similarity; None
+    if every list holds connected documents only."""
+    def mixed(rows: DataFrame) -> DataFrame:
+        lists = rows.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        return rows.join(lists.select("value"), "value", "left_semi")
+
     head = heads.select(F.col("a").alias("id"), F.col("b").alias("head"))
-    labelled = posted.join(_label(labels, "id"), "id", "left").join(head, "id", "left").join(sizes, "id").where(
-        100 * F.col("common") >= percent * F.col("n")
-    ).select("id", "value", "n", "common", F.coalesce("head", "id").alias("head"), F.coalesce("label_id", "id").alias("label"))
-    mixed = labelled.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rows = labelled.join(mixed.select("value"), "value", "left_semi")
+    labelled = posted.join(_label(labels, "id"), "id", "left").select("id", "value", F.coalesce("label_id", "id").alias("label"))
+    labelled, n = written(mixed(labelled))
+    if not n:
+        return None
+    reaching = labelled.join(head, "id", "left").join(_sizes(sets), "id").where(100 * F.col("common") >= percent * F.col("n"))
+    rows = mixed(reaching.select("id", "value", "n", "common", F.coalesce("head", "id").alias("head"), "label"))
     lists = rows.groupBy("id").agg(F.collect_list("value").alias("lists"))
     rows = materialize(rows.join(lists, "id").join(signatures, "id"))
     other = rows.select("value", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "value"])
