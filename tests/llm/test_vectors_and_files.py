@@ -24,6 +24,14 @@ def test_nearest_equals_all_products(spark):
     assert nearest_vectors(table.where("id < 0"), table.where("id < 0")).count() == 0
 
 
+def test_queries_are_never_broadcast(spark):
+    """Their copies are many times larger than Spark's estimate."""
+    table = spark.range(2000).select("id", F.array(F.col("id"), F.lit(1).cast("long")).alias("vector"))
+    found = nearest_vectors(table, table.where("id % 50 = 0"))
+    assert found.count() == 200 and len(found.collect()) == 200
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("top", [1, 2, 50, 50_000])
 def test_wavelet_matrix_answers(top):
     tokens = np.random.default_rng(top).integers(0, top, 3001).astype(np.uint32)
