@@ -3,11 +3,11 @@ from a recording's profile before any conversion runs."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
@@ -88,6 +88,12 @@ def recording_profiles(log_files: DataFrame, log_messages: DataFrame, flight_rec
     )
 
 
+def fail_probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability of failing, as plain arithmetic over the columns of features."""
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+    return 1 / (1 + F.exp(-(reduce(lambda a, b: a + b, terms) + model.intercept)))
+
+
 def bad_recording_classifier(
     log_files: DataFrame, log_messages: DataFrame, flight_records: DataFrame, training: DataFrame | None = None
 ) -> DataFrame:
@@ -106,11 +112,7 @@ def bad_recording_classifier(
     labelled = profiles.join(labels, "source").withColumn("label", F.col("fails").cast("double")).checkpoint(eager=True)
     train = labelled if training is None else labelled.join(training.select("source"), "source", "left_semi")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    scored = model.transform(labelled)
-    return scored.select(
-        "source", "format",
-        vector_to_array("probability")[1].alias("fail_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_fail"),
-        "fails",
-    )
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(train))
+    # The scores need no functions over vectors, which Spark cannot always send to its tasks.
+    scored = labelled.withColumn("fail_probability", fail_probability(model))
+    return scored.select("source", "format", "fail_probability", (F.col("fail_probability") > 0.5).alias("predicted_fail"), "fails")
