@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,14 @@ def test_validity_of_deep_objects_and_long_integers(spark):
     deep = b'{"a":' * 1200 + b"1" + b"}" * 1200
     df = spark.createDataFrame([(deep,), (b'{"n":' + b"7" * 5001 + b"}",), (b"{" * 3000,)], "payload binary")
     assert [r.valid for r in P.payload_validity_flag(df).collect()] == [True, True, False]
+
+
+def test_a_task_keeps_one_row_per_column(spark):
+    """However many messages it reads, so that memory does not grow with the log."""
+    rows = [("b", i, i, "t", b'{"x": 1.5, "y": [1, 2]}') for i in range(500)]
+    rows += [("a", 7, 3, "t", b'{"x": 1}'), ("a", 7, 2, "t", b'{"x": "first"}'), ("a", 0, 0, "t", b"[]"), ("c", 0, 0, "u", b'{"z": null}')]
+    table = spark.createDataFrame(rows, "source string, log_time long, seq long, topic string, payload binary").coalesce(1)
+    kinds = P.first_kinds(table, ("source", "log_time", "seq"))
+    assert {r.column: r.kind for r in kinds.collect()} == {"t/x": "string", "t/y[0]": "int", "t/y[1]": "int", "u/z": "null"}
+    batch = pa.RecordBatch.from_pylist([{"text": p.decode(), "topic": t, "seq": n} for _, _, n, t, p in rows])
+    assert [b.num_rows for b in P._first_kinds(["seq"])(iter([batch, batch]))] == [4]
