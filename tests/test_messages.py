@@ -244,3 +244,13 @@ def test_recording_summary(spark, sample):
         want[r.source] = (n + 1, topics | {r.topic}, bad + (not valid), [*times, r.log_time])
     got = {r.source: (r.messages, r.topics, r.invalid, r.first_time, r.last_time) for r in queries.recording_summary(spark, folder).collect()}
     assert got == {s: (n, len(topics), bad, min(times), max(times)) for s, (n, topics, bad, times) in want.items()}
+
+
+def test_copies_collapse_before_their_cells_become_rows(spark):
+    rows = [("a", 1, "t", 5, 6, b'{"x": 1, "y": null, "z": [2.5]}')] * 3 + [("a", 2, "t", 5, 6, b"[]")] * 2
+    table = spark.createDataFrame(rows, "source string, seq long, topic string, log_time long, publish_time long, payload binary")
+    converted = messages.message_log_conversion(table)
+    got = sorted((r.seq, r.column or "", r.value_long, r.value_double) for r in converted.collect())
+    assert got == [(1, "t/x", 1, None), (1, "t/z[0]", None, 2.5), (2, "", None, None)]
+    plan = converted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
