@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 
 from logweave.operators.quality import FEATURES, bad_recording_classifier, fail_probability
 from logweave.sources.tables import LOG_FILE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
@@ -15,9 +15,10 @@ def test_probability_equals_the_model(spark, labels):
     table = spark.createDataFrame(rows, ["label", *FEATURES])
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(vectors)
-    scored = model.transform(vectors).select(vector_to_array("probability")[1].alias("want"), fail_probability(model).alias("got"), "prediction")
-    for r in scored.collect():
-        assert r.got == pytest.approx(r.want, abs=1e-12) and (r.got > 0.5) == (r.prediction == 1)
+    for r in table.withColumn("got", fail_probability(model)).collect():
+        features = Vectors.dense([r[name] for name in FEATURES])
+        assert r.got == pytest.approx(model.predictProbability(features)[1], abs=1e-12)
+        assert (r.got > 0.5) == (model.predict(features) == 1)
 
 
 def test_recordings_are_scored_without_functions_over_vectors(spark):
