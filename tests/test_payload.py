@@ -117,3 +117,28 @@ def test_a_task_keeps_one_row_per_column(spark):
     assert {r.column: r.kind for r in kinds.collect()} == {"t/x": "string", "t/y[0]": "int", "t/y[1]": "int", "u/z": "null"}
     batch = pa.RecordBatch.from_pylist([{"text": p.decode(), "topic": t, "seq": n} for _, _, n, t, p in rows])
     assert [b.num_rows for b in P._first_kinds(["seq"])(iter([batch, batch]))] == [4]
+
+
+def test_payloads_are_typed_many_at_once():
+    """Messages of one shape share their columns. All payloads are made up, some to be odd."""
+    texts = [
+        '{"a": 1, "q": [1, 300, -1]}', '{"a": 2.5, "q": [2, 3, 4]}', None, "[1]", '{"a": null, "a": true}', '{"q[0]": 7, "q": [8]}',
+        '{"o": {"x": "\\ud800"}, "n": ' + "7" * 5001 + "}", '{"q": [[1, "b"]], "new": null}', "{}", '{"a": 9007199254740993, "s": ":"}',
+    ]
+    types = {"t/a": "double", "t/q[0]": "smallint", "t/q[1]": "smallint", "t/q[2]": "int", "t/o/x": "string", "t/n": "double", "t/s": "boolean"}
+    typer = P._CellTyper(types)
+    for _ in range(2):  # the second time with all shapes known
+        counts, fields = typer.cells(texts, ["t"] * len(texts))
+        rows = list(zip(*[f.to_pylist() for f in fields]))
+        assert counts.tolist() == [4, 4, 0, 0, 1, 1, 2, 2, 0, 2]
+        assert rows == [
+            ("t/a", "int", True, None, 1.0, None, None), ("t/q[0]", "int", True, 1, None, None, None),
+            ("t/q[1]", "int", False, 300, None, None, None), ("t/q[2]", "int", True, -1, None, None, None),
+            ("t/a", "float", True, None, 2.5, None, None), ("t/q[0]", "int", True, 2, None, None, None),
+            ("t/q[1]", "int", True, 3, None, None, None), ("t/q[2]", "int", True, 4, None, None, None),
+            ("t/a", "bool", False, None, None, True, None), ("t/q[0]", "int", True, 8, None, None, None),
+            ("t/o/x", "string", True, None, None, None, "\ufffd"), ("t/n", "int", False, None, None, None, None),
+            ("t/q[0]", "nested", False, None, None, None, '[1,"b"]'), ("t/new", "null", False, None, None, None, None),
+            ("t/a", "int", True, None, 9007199254740992.0, None, None), ("t/s", "string", False, None, None, None, ":"),
+        ]
+    assert len(typer._reader._shapes) == 5
