@@ -162,12 +162,16 @@ def flight_log_load(records: DataFrame, log_files: DataFrame) -> DataFrame:
 
 def merged_points(fields: DataFrame, *counts: Column) -> DataFrame:
     """Tagged point fields merged by (measurement, vehicle, time, field): the last value by
-    ``(source, seq, pos)`` wins. ``counts`` are further aggregates over all merged values."""
+    ``(source, seq, pos)`` wins. ``counts`` are further aggregates over all merged values.
+
+    Times are unique within a file, so few values share a key, and merging them before they are
+    shuffled would only sort everything once more in the tasks that make the times unique."""
+    key = ("measurement", "vehicle", "time", "field")
     winner = F.max_by(F.struct("kind", *POINT_VALUES), F.struct("source", "seq", "pos")).alias("_w")
-    merged = fields.groupBy("measurement", "vehicle", "time", "field").agg(winner, *counts)
+    merged = fields.repartition(*key).groupBy(*key).agg(winner, *counts)
     return merged.select(
-        "measurement", "vehicle", "time", "field", F.col("_w.kind").alias("kind"), *[F.col(f"_w.{c}").alias(c) for c in POINT_VALUES],
-        *[c for c in merged.columns if c not in ("measurement", "vehicle", "time", "field", "_w")],
+        *key, F.col("_w.kind").alias("kind"), *[F.col(f"_w.{c}").alias(c) for c in POINT_VALUES],
+        *[c for c in merged.columns if c not in (*key, "_w")],
     )
 
 

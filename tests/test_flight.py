@@ -111,3 +111,11 @@ def test_mode_segments_and_parameter_history(spark):
     ]
     [p] = flight.parameter_history(records(spark, rows)).collect()
     assert (p.settings, p.first_value, p.last_value, p.changes) == (3, 3.0, 5.0, 1)
+
+
+def test_fields_are_shuffled_before_they_are_sorted(spark, capsys):
+    """The tasks that make times unique hold sorted records already."""
+    log_files = spark.createDataFrame([("a", "v")], "source string, vehicle string")
+    flight.flight_log_load(records(spark, [("a", 0, "IMU", 1.0, [f("x", "int", whole=1)])]), log_files).explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("partial_max_by") < plan.index("REPARTITION_BY_COL")
