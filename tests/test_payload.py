@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.functions import payload as P
+from logweave.sources.tables import MESSAGE_SCHEMA
 
 
 def decode(spark, payloads, method="exact"):
@@ -142,3 +143,26 @@ def test_payloads_are_typed_many_at_once():
             ("t/a", "int", True, None, 9007199254740992.0, None, None), ("t/s", "string", False, None, None, None, ":"),
         ]
     assert len(typer._reader._shapes) == 5
+
+
+def test_messages_that_differ_in_numbers_are_read_once():
+    """Made-up payloads, some of them broken."""
+    texts = [
+        '{"a": 1, "b": [2.5, -3]}', '{"a": -20, "b": [0.25, 0]}', '{"a": 1.0, "b": [2.5, 3]}', '{"a": 01}', '{"a": 1}', None,
+        '{"x, 1": 1}', '{"x, 2": 1}', r'{"x, 1\"": 1}', r'{"x, 2\"": 1}', '{"a": "x, 1"}', '{"a": "x, 2"}', '{"a": 1e5}', '{"a": 7}',
+    ]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string()), "topic": ["t"] * 13 + ["u"], "seq": range(14)})
+    kept = P._first_of_each_form(batch).column("seq").to_pylist()
+    assert kept == [0, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 13]
+
+
+def test_only_the_last_cell_of_a_key_is_passed_on(spark):
+    rows = [("s", 2, "t", 12, 7, b'{"a":3}'), ("s", 1, "t", 11, 7, b'{"a":2,"b":1.5}'), ("s", 0, "t", 10, 7, b'{"a":1}'), ("s", 3, "t", 13, 8, b"{}")]
+    table = spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1)
+    types, last_by = {"t/a": "int", "t/b": "double"}, (("source", "publish_time"), ("log_time", "seq"))
+    read = lambda **how: sorted((r.seq, r.column, r.value_long, r.value_double) for r in P.typed_rows(table, types, ("seq",), **how).collect())
+    assert read(last_by=last_by) == [(1, "t/b", None, 1.5), (2, "t/a", 3, None)]
+    assert read(last_by=last_by, also="log_time") == [(1, "t/b", None, 1.5), (2, "log_time", 12, None), (2, "t/a", 3, None)]
+    assert [r[:2] for r in read(also="log_time", always=True)] == [
+        (0, "log_time"), (0, "t/a"), (1, "log_time"), (1, "t/a"), (1, "t/b"), (2, "log_time"), (2, "t/a"), (3, "log_time"),
+    ]
