@@ -1,5 +1,7 @@
 """Nearest vectors, token files and revisits on small tables made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,18 @@ def test_wavelet_matrix_answers(top):
         assert [matrix.find(token, i) for i in range(len(places))][:40] == places[:40].tolist()
 
 
+def test_long_wavelet_matrix_takes_little_memory():
+    """Planes of several parts, the last one cut short, built in a few bytes a token."""
+    tokens = np.random.default_rng(1).integers(0, 50_000, 1_000_003).astype(np.uint32)
+    tracemalloc.start()
+    matrix = WaveletMatrix.build(tokens)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (matrix.tokens() == tokens).all()
+    assert matrix.count(int(tokens[-1])) == (tokens == tokens[-1]).sum()
+    assert peak < 12 * len(tokens), peak / len(tokens)
+
+
 def test_token_files_round_trip(spark, tmp_path):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(tokenizer_file())
     texts = [(i, None if i % 9 == 0 else "some words of text " * (i % 7)) for i in range(60)]
