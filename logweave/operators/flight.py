@@ -44,10 +44,12 @@ def seconds_to_nanos(col: str = "timestamp_s") -> Column:
 def timed_records(records: DataFrame) -> DataFrame:
     """Distinct records that become points: no metadata types, a finite time; adds ``t``.
 
-    The result feeds several scans, so it is materialised once in the checkpoint folder.
+    The result feeds several scans, so it is materialised once in the checkpoint folder. Records
+    are shuffled before copies are dropped: few are copies, and dropping them earlier would sort
+    a whole part of the input, fields and all, in the memory of one task.
     """
     r = records.where(~F.col("measurement").isin(*METADATA_TYPES)).where(finite_time())
-    return materialize(distinct_rows(r).withColumn("t", seconds_to_nanos()).where(F.col("t").isNotNull()))
+    return materialize(distinct_rows(r.repartition("source", "seq")).withColumn("t", seconds_to_nanos()).where(F.col("t").isNotNull()))
 
 
 def unique_times(records: DataFrame, span: int = SEQ_SPAN) -> DataFrame:

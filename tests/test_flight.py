@@ -119,3 +119,13 @@ def test_fields_are_shuffled_before_they_are_sorted(spark, capsys):
     flight.flight_log_load(records(spark, [("a", 0, "IMU", 1.0, [f("x", "int", whole=1)])]), log_files).explain()
     plan = capsys.readouterr().out
     assert 0 < plan.index("partial_max_by") < plan.index("REPARTITION_BY_COL")
+
+
+def test_copies_are_dropped_after_the_shuffle(spark, monkeypatch):
+    """Before it, one task would sort all the records it reads, fields and all."""
+    monkeypatch.setattr(flight, "materialize", lambda df: df)
+    records = spark.createDataFrame([("a", 1, "IMU", 1.0, [])] * 2 + [("a", 2, "IMU", 2.0, [])], RECORD_SCHEMA)
+    kept = flight.timed_records(records)
+    assert sorted((r.seq, r.t) for r in kept.collect()) == [(1, 10**9), (2, 2 * 10**9)]
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning")
